@@ -2,11 +2,15 @@
 
 A ``TextIndex`` holds four DataFrames:
 
-* ``postings``: ``_blk, doc, term, tf, dl, positions`` — one row per term and document;
-* ``docs``: ``_blk, doc, dl`` — documents with at least one term;
+* ``postings``: ``_blk, doc, term, tf, dl, n, positions`` — one row per term and document;
+* ``docs``: ``_blk, doc, dl, n`` — documents with at least one term;
 * ``terms``: ``_blk, term, df, cf`` — document and collection frequency;
 * ``stats``: ``_blk, n_docs, avgdl`` — per block (one row for an unblocked index).
 
+``n`` is a document's multiplicity: when many source rows carry the same text (every
+petition row of one employer city, say) the index holds the distinct value once with its row
+count, and every statistic counts rows, so scores equal those of the row-level index.
+
 ``_blk`` is the block key (a non-null string; every document of an unblocked index shares
 the empty key), so blocked and unblocked indexes use the same operators. ``doc`` is the
 document key and also the tie-breaker of every ranking.
@@ -48,13 +52,14 @@ class TextIndex:
     @property
     def terms(self) -> DataFrame:
         return self.postings.groupBy("_blk", "term").agg(
-            F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf")
+            F.sum("n").cast("long").alias("df"), F.sum(F.col("tf") * F.col("n")).cast("long").alias("cf")
         )
 
     @property
     def stats(self) -> DataFrame:
         return self.docs.groupBy("_blk").agg(
-            F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")
+            F.sum("n").cast("long").alias("n_docs"),
+            (F.sum(F.col("dl") * F.col("n")) / F.sum("n")).alias("avgdl"),
         )
 
     def with_stats(self, df: DataFrame) -> DataFrame:
@@ -65,8 +70,8 @@ class TextIndex:
         broadcasts when the per-block table is small.
         """
         if not self.blocked:
-            n = self.docs.select(F.count(F.lit(1))).scalar()
-            avgdl = self.docs.select(F.avg("dl")).scalar()
+            n = self.docs.select(F.sum("n").cast("long")).scalar()
+            avgdl = self.docs.select(F.sum(F.col("dl") * F.col("n")) / F.sum("n")).scalar()
             return df.withColumn("n_docs", n).withColumn("avgdl", avgdl)
         return df.join(self.stats, "_blk")
 
@@ -84,28 +89,35 @@ def build_index(
     stop_words: Iterable[str] | None = ENGLISH_STOP_WORDS,
     block: Column | str | None = None,
     positions: bool = True,
+    multiplicity: Column | str | None = None,
 ) -> TextIndex:
     """Analyse ``text`` of every row of ``docs`` and build the index tables.
 
     ``doc_col`` must identify a document (within its block). Tokens are lower-cased matches
     of ``pattern``; positions count all tokens from 0 before ``stop_words`` are removed, and
     ``dl`` counts the tokens that remain. Documents left without terms get no rows.
+    ``multiplicity`` gives the number of source rows a document stands for (default 1).
     """
+    if multiplicity is None:
+        mult = F.lit(1).cast("long")
+    else:
+        mult = (F.col(multiplicity) if isinstance(multiplicity, str) else multiplicity).cast("long")
     analysed = docs.select(
         block_key(block).alias("_blk"),
         F.col(doc_col).alias("doc"),
+        mult.alias("n"),
         positioned_terms(text, pattern, stop_words).alias("_t"),
     ).withColumn("dl", F.size("_t").cast("int"))
     analysed = analysed.where(F.col("dl") > 0)
-    tokens = analysed.select("_blk", "doc", "dl", F.explode("_t").alias("x")).select(
-        "_blk", "doc", "dl", F.col("x.term").alias("term"), F.col("x.pos").alias("pos")
+    tokens = analysed.select("_blk", "doc", "dl", "n", F.explode("_t").alias("x")).select(
+        "_blk", "doc", "dl", "n", F.col("x.term").alias("term"), F.col("x.pos").alias("pos")
     )
     aggs = [F.count(F.lit(1)).cast("int").alias("tf")]
     if positions:
         aggs.append(F.array_sort(F.collect_list("pos")).alias("positions"))
-    postings = tokens.groupBy("doc", "_blk", "dl", "term").agg(*aggs)
-    postings = postings.select("_blk", "doc", "term", "tf", "dl", *(["positions"] if positions else []))
-    return TextIndex(postings, analysed.select("_blk", "doc", "dl"), blocked=block is not None)
+    postings = tokens.groupBy("doc", "_blk", "dl", "n", "term").agg(*aggs)
+    postings = postings.select("_blk", "doc", "term", "tf", "dl", "n", *(["positions"] if positions else []))
+    return TextIndex(postings, analysed.select("_blk", "doc", "dl", "n"), blocked=block is not None)
 
 
 def weighted_postings(index: TextIndex, postings: DataFrame, terms: DataFrame, model: str = "bm25") -> DataFrame:

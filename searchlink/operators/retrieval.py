@@ -29,13 +29,22 @@ from pyspark.sql import functions as F
 from .index import TextIndex, weighted_postings
 from .topk import by_score, top_k_per_group
 
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows; otherwise leave the join to
+    a shuffle. The count is taken on the persisted table, which the join then reuses."""
+    df = df.persist()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
 
 def query_term_postings(index: TextIndex, qterms: DataFrame, model: str = "bm25") -> DataFrame:
-    """Weighted postings ``(_blk, doc, term, tf, dl, w, df)`` of the terms used by the queries."""
+    """Weighted postings ``(_blk, doc, term, df, w)`` of the terms used by the queries."""
     wanted = qterms.select("_blk", "term").distinct()
     rel = index.postings.drop("positions").join(wanted, ["_blk", "term"], "left_semi")
-    df = rel.groupBy("_blk", "term").agg(F.count(F.lit(1)).alias("df"))
-    return weighted_postings(index, rel, df, model).select("_blk", "doc", "term", "tf", "dl", "df", "w")
+    df = rel.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
+    return weighted_postings(index, rel, df, model).select("_blk", "doc", "term", "df", "w")
 
 
 def per_term_top(wpost: DataFrame, k: int) -> DataFrame:
@@ -49,16 +58,30 @@ def match_terms(
     k: int,
     mode: str = "any",
     model: str = "bm25",
+    broadcast_queries: bool = False,
 ) -> DataFrame:
     """Top ``k`` documents per query: ``(_blk, qkey, doc, score, rank)``.
 
     ``mode`` is ``"any"`` (OR) or ``"all"`` (AND). Scores sum the weights of the distinct
     matched terms. Queries without a hit produce no rows.
     """
+    qt = queries.select("_blk", "qkey", "term").where(F.col("term").isNotNull()).distinct()
+    return match_weighted(query_term_postings(index, qt, model), qt, k, mode, broadcast_queries)
+
+
+def match_weighted(
+    wpost: DataFrame, queries: DataFrame, k: int, mode: str = "any", broadcast_queries: bool = False
+) -> DataFrame:
+    """``match_terms`` over precomputed weighted postings ``(_blk, doc, term, df, w)``.
+
+    With ``broadcast_queries`` the query-side tables are shipped whole to every task (after
+    their size has been checked) instead of being shuffled; the rows are the same.
+    """
     if mode not in ("any", "all"):
         raise ValueError(f"mode must be 'any' or 'all', got {mode!r}")
     qt = queries.select("_blk", "qkey", "term").where(F.col("term").isNotNull()).distinct()
-    wpost = query_term_postings(index, qt, model)
+    if broadcast_queries:
+        qt = checked_broadcast(qt)
     dfs = wpost.select("_blk", "term", "df").distinct()
     qdf = qt.join(dfs, ["_blk", "term"], "left").fillna(0, ["df"])
     qinfo = qdf.groupBy("_blk", "qkey").agg(

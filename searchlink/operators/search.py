@@ -157,7 +157,7 @@ def fuzzy_batch(index: TextIndex, requests: DataFrame, k: int, max_edits: int =
     )
     wanted = pairs.select("_blk", "term").distinct()
     rel = index.postings.drop("positions").join(wanted, ["_blk", "term"], "left_semi")
-    dfs = rel.groupBy("_blk", "term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = rel.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
     wpost = weighted_postings(index, rel, dfs).select("_blk", "term", "doc", "w")
     hits = (
         pairs.join(wpost, ["_blk", "term"])
@@ -196,7 +196,7 @@ def phrase_batch(
     slots = phrase_slots(requests, pattern, stop_words)
     wanted = slots.select(F.lit("").alias("_blk"), "term").distinct()
     rel = index.postings.join(wanted, ["_blk", "term"], "left_semi")
-    dfs = rel.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = rel.groupBy("term").agg(F.sum("n").alias("df"))
     sdf = slots.join(dfs, "term", "left").fillna(0, ["df"])
     qinfo = sdf.groupBy("qkey").agg(
         F.count(F.lit(1)).alias("n_slots"),

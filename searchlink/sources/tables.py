@@ -83,6 +83,16 @@ def append_run(df: DataFrame, path: str, labels: Mapping[str, str]) -> None:
     with_labels(df, labels).write.mode("append").partitionBy(*labels.keys()).parquet(path)
 
 
+def read_runs(spark: SparkSession, path: str, labels=("job", "day", "version")) -> DataFrame:
+    """Read a run-labelled folder back; labels stay strings (partition values such as a day
+    would otherwise be inferred as dates)."""
+    df = spark.read.parquet(path)
+    for c in labels:
+        if c in df.columns:
+            df = df.withColumn(c, F.col(c).cast("string"))
+    return df
+
+
 def run_day(day: str | None = None) -> str:
     return day or time.strftime("%Y-%m-%d", time.gmtime())
 
