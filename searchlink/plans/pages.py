@@ -16,6 +16,7 @@ from ..functions.text import ENGLISH_STOP_WORDS, clean_text, flatten_paragraphs,
 from ..operators.index import TextIndex, build_index, load_index, save_index
 from ..operators.search import boolean_batch, phrase_search
 from ..operators.topk import check_k, top_k
+from ..operators.upsert import empty_state, upsert
 from ..sources.tables import Stopwatch, VERSION, append_timing, read_table, run_day, work_dir
 from .titles import _STOP_SQL
 
@@ -272,3 +273,44 @@ def page_search_any_terms(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     texts = keyed.select("qkey").distinct().withColumn("text", F.col("qkey"))
     hits = boolean_batch(page_index(spark, base_dir, positions=False), texts, k, "any")
     return keyed.join(hits, "qkey").select("query_id", "rank", F.col("doc").alias("revision_id"), "score")
+
+
+DEFAULT_CUTOFF = "2016-11-25 00:00:00"
+
+
+def page_index_upsert(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Merge newly ingested revisions into an existing page-body index.
+
+    The existing index holds each page's current revision among rows ingested before
+    ``cutoff``; the rows ingested since are upserted by page, superseded postings are
+    removed, and the merged index is written as Parquet and returned.
+    """
+    out_dir = out_dir or work_dir(spark, "page_index_upsert")
+    arts = read_table(spark, base_dir, "articles")
+    at = F.lit(cutoff).cast(arts.schema["ingested_at"].dataType)
+    h0, p0 = empty_state(spark)
+    h1, p1 = upsert(h0, p0, arts.where(F.col("ingested_at") < at))
+    h1.write.mode("errorifexists").parquet(f"{out_dir}/existing/heads")
+    p1.write.mode("errorifexists").parquet(f"{out_dir}/existing/postings")
+    h1 = spark.read.parquet(f"{out_dir}/existing/heads")
+    p1 = spark.read.parquet(f"{out_dir}/existing/postings")
+    h2, p2 = upsert(h1, p1, arts.where(F.col("ingested_at") >= at))
+    h2.write.mode("errorifexists").parquet(f"{out_dir}/merged/heads")
+    p2.write.mode("errorifexists").parquet(f"{out_dir}/merged/postings")
+    return spark.read.parquet(f"{out_dir}/merged/postings").select("term", "page_id", "revision_id", "tf")
+
+
+CURRENT_PAGE_POSTINGS_SQL = rf"""
+WITH d AS (SELECT DISTINCT page_id, revision_id, revised_at, paragraphs FROM articles),
+cur AS (SELECT page_id, arg_max(revision_id, (revised_at, revision_id)) AS revision_id FROM d GROUP BY page_id),
+body AS (
+  SELECT d.page_id, d.revision_id,
+         regexp_replace(replace(array_to_string(list_filter(d.paragraphs, lambda x: x IS NOT NULL), ' '), '_', ' '),
+                        '[^a-zA-Z0-9 \t\n\x0B\f\r]', '', 'g') AS body
+  FROM d JOIN cur USING (page_id, revision_id) WHERE d.paragraphs IS NOT NULL
+),
+tok AS (SELECT page_id, revision_id, unnest(regexp_extract_all(lower(body), '[a-z0-9]+')) AS term FROM body)
+SELECT term, page_id, revision_id, CAST(count(*) AS INTEGER) AS tf FROM tok
+WHERE term NOT IN ({_STOP_SQL}) GROUP BY term, page_id, revision_id
+"""
+PAGE_INDEX_UPSERT_SQL = CURRENT_PAGE_POSTINGS_SQL
