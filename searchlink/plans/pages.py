@@ -16,6 +16,7 @@ from ..functions.text import ENGLISH_STOP_WORDS, clean_text, flatten_paragraphs,
 from ..operators.index import TextIndex, build_index, load_index, save_index
 from ..operators.search import boolean_batch, phrase_search
 from ..operators.topk import check_k, top_k
+from ..operators.minhash import near_duplicate_pairs, shingles
 from ..operators.upsert import empty_state, upsert
 from ..sources.tables import Stopwatch, VERSION, append_timing, read_table, run_day, work_dir
 from .titles import _STOP_SQL
@@ -314,3 +315,19 @@ SELECT term, page_id, revision_id, CAST(count(*) AS INTEGER) AS tf FROM tok
 WHERE term NOT IN ({_STOP_SQL}) GROUP BY term, page_id, revision_id
 """
 PAGE_INDEX_UPSERT_SQL = CURRENT_PAGE_POSTINGS_SQL
+
+
+def near_duplicate_pages(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of current page revisions whose bodies are near copies: Jaccard similarity of
+    their 5-token shingle sets (stop words kept) at least ``threshold``."""
+    revs = distinct_revisions(spark, base_dir, "page_id", "revision_id", "revised_at", "paragraphs")
+    cur = revs.groupBy("page_id").agg(
+        F.max_by(F.struct("revision_id", "paragraphs"), F.struct("revised_at", "revision_id")).alias("c")
+    ).where(F.col("c.paragraphs").isNotNull())
+    toks = F.regexp_extract_all(F.lower(flatten_paragraphs("c.paragraphs")), F.lit("[a-z0-9]+"), 0)
+    tokenized = cur.select(F.col("page_id").alias("doc"), toks.alias("_tok"))
+    docs = tokenized.select("doc", shingles(F.col("_tok")).alias("sh")).persist()
+    docs.count()
+    return near_duplicate_pairs(docs, threshold).select(
+        F.col("doc_a").alias("page_a"), F.col("doc_b").alias("page_b"), F.col("jaccard").cast("double")
+    )
