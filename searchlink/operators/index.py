@@ -144,10 +144,14 @@ def save_index(index: TextIndex, path: str) -> None:
     """Write the index tables as Parquet, postings and terms range-partitioned and sorted by
     term so that Parquet min/max statistics let a term lookup skip row groups."""
     n = index.postings.sparkSession.sparkContext.defaultParallelism
-    for name, df in index_tables(index).items():
+    # The four tables derive from the same analysis; keep it for the duration of the save.
+    kept = TextIndex(index.postings.persist(), index.docs.persist(), index.blocked)
+    for name, df in index_tables(kept).items():
         if "term" in df.columns:
             df = df.repartitionByRange(n, "term").sortWithinPartitions("term", "_blk", "doc" if "doc" in df.columns else "term")
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    kept.postings.unpersist()
+    kept.docs.unpersist()
 
 
 def load_index(spark, path: str, blocked: bool = False) -> TextIndex:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import geohash, parse_coordinate, quad_cell, valid_lat_lon
 from ..functions.text import link_terms
 from ..operators.graph import connected_components
-from ..operators.spatial import nearest_within, radius_pairs
+from ..operators.spatial import nearest_k, nearest_within, radius_pairs
 from ..operators.topk import top_k
 from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, read_runs, read_table, work_dir
 
@@ -81,7 +81,11 @@ def city_pairs(spark: SparkSession, base_dir: str, radius_km: float = RADIUS_KM)
 def city_radius_pairs(spark: SparkSession, base_dir: str, radius_km: float = RADIUS_KM, k: int | None = 10,
                       include_self: bool = True) -> DataFrame:
     """Each valid city's nearest cities within ``radius_km``, ranked, as a long table."""
-    ranked = nearest_within(city_pairs(spark, base_dir, radius_km), k, include_self)
+    if k is None:
+        ranked = nearest_within(city_pairs(spark, base_dir, radius_km), None, include_self)
+    else:
+        pts = city_points(spark, base_dir)
+        ranked = nearest_k(pts, pts, radius_km, k, "city_id", "city_id", include_self)
     return ranked.select(F.col("left_id").alias("city_id"), "rank", F.col("right_id").alias("match_id"), "distance_km")
 
 
@@ -109,7 +113,7 @@ FROM pr WHERE distance_km <= 3.0 QUALIFY rank <= 10
 def nearest_other_city(spark: SparkSession, base_dir: str, radius_km: float = RADIUS_KM) -> DataFrame:
     """For each valid city, the nearest other city within ``radius_km`` or nulls."""
     pts = city_points(spark, base_dir)
-    near = nearest_within(city_pairs(spark, base_dir, radius_km), 1, include_self=False)
+    near = nearest_k(pts, pts, radius_km, 1, "city_id", "city_id", include_self=False)
     named = near.join(pts.select(F.col("city_id").alias("right_id"), F.col("city").alias("nearest_city")), "right_id")
     return pts.join(
         named.select(F.col("left_id").alias("city_id"), F.col("right_id").alias("nearest_id"), "nearest_city", "distance_km"),
@@ -127,7 +131,7 @@ FROM p LEFT JOIN n ON n.left_id = p.city_id LEFT JOIN p q ON q.city_id = n.right
 
 def world_city_radius_result(spark: SparkSession, base_dir: str, day: str, radius_km: float = RADIUS_KM) -> DataFrame:
     pts = city_points(spark, base_dir)
-    first = nearest_within(city_pairs(spark, base_dir, radius_km), 1, include_self=True)
+    first = nearest_k(pts, pts, radius_km, 1, "city_id", "city_id", include_self=True)
     named = first.join(pts.select(F.col("city_id").alias("right_id"), F.col("city").alias("right")), "right_id")
     return pts.join(named.select(F.col("left_id").alias("city_id"), "right"), "city_id", "left").select(
         "city_id", "city", "country", "right", F.lit(day).alias("day")
