@@ -1,6 +1,6 @@
 """Relevance formulas as column expressions.
 
-BM25 uses the Lucene-style idf ``ln(1 + (N - df + 0.5) / (df + 0.5))`` with ``k1 = 1.2`` and
+BM25 uses the non-negative idf ``ln(1 + (N - df + 0.5) / (df + 0.5))`` with ``k1 = 1.2`` and
 ``b = 0.75`` by default. Classic similarity is ``sqrt(tf) * (1 + ln((N + 1) / (df + 1))) /
 sqrt(dl)``. Scores are ranked after rounding to six decimals so that ties do not depend on the
 order in which floating-point sums were taken.

@@ -493,7 +493,7 @@ FROM c WHERE city IS NOT NULL AND length(upper(regexp_replace(trim(city), '\s+',
 """
 
 
-# ---------------------------------------------------------------- brute-force reference SQL
+# ---------------------------------------------------------------- brute-force SQL for cross-checks
 
 _STOPS = ", ".join(f"'{w}'" for w in ENGLISH_STOP_WORDS)
 _PIECES = "list_filter(list_transform(string_split({c}, ' '), lambda p: lower(regexp_replace(p, '[^A-Za-z0-9]', '', 'g'))), lambda p: length(p) >= 4)"

@@ -32,6 +32,7 @@ def test_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
 
+# Points and malformed coordinates made up for the test.
 POINTS = [(1, "0", "0"), (2, "0", "0.02"), (3, "0", "0.03"), (4, "0", "179.99"), (5, "0", "-179.99"),
           (6, "89.99", "0"), (7, "89.99", "180"), (8, "45", "45"),
           (9, "x", "1"), (10, "NaN", "1"), (11, "91", "1"), (12, None, "1"), (13, " 47.5 ", "8.5"),

@@ -39,6 +39,7 @@ def test_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
 
+# Places, cities and employers below are made up for the test.
 PLACE_SCHEMA = ("geonameid long, name string, asciiname string, featureclass string, admin1code string, "
                 "population long, latitude double, longitude double")
 PLACES = [

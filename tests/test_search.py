@@ -8,6 +8,7 @@ from searchlink.operators.search import (
     term_batch, prefix_batch, fuzzy_batch, phrase_batch,
 )
 
+# A corpus made up for the test.
 ROWS = [(1, "red fox"), (2, "red red fox jumps"), (3, "fox of red"), (4, "box"), (5, "foxglove"),
         (6, "the"), (7, None)]
 

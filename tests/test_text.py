@@ -6,6 +6,7 @@ from searchlink.functions.text import clean_text, flatten_paragraphs, link_terms
 
 
 def test_clean_text(spark):
+    # Titles made up for the test.
     cases = [
         ("New_York_City", "New York City"),
         ("São_Paulo_(city)", "So Paulo city"),
