@@ -70,9 +70,12 @@ class TextIndex:
         broadcasts when the per-block table is small.
         """
         if not self.blocked:
-            n = self.docs.select(F.sum("n").cast("long")).scalar()
-            avgdl = self.docs.select(F.sum(F.col("dl") * F.col("n")) / F.sum("n")).scalar()
-            return df.withColumn("n_docs", n).withColumn("avgdl", avgdl)
+            both = self.docs.select(
+                F.struct(F.sum("n").cast("long").alias("n_docs"), (F.sum(F.col("dl") * F.col("n")) / F.sum("n")).alias("avgdl"))
+            ).scalar()
+            return df.withColumn("_st", both).withColumn("n_docs", F.col("_st.n_docs")).withColumn(
+                "avgdl", F.col("_st.avgdl")
+            ).drop("_st")
         return df.join(self.stats, "_blk")
 
     def persist(self) -> "TextIndex":

@@ -59,6 +59,7 @@ def match_terms(
     mode: str = "any",
     model: str = "bm25",
     broadcast_queries: bool = False,
+    single_terms: bool = False,
 ) -> DataFrame:
     """Top ``k`` documents per query: ``(_blk, qkey, doc, score, rank)``.
 
@@ -66,11 +67,12 @@ def match_terms(
     matched terms. Queries without a hit produce no rows.
     """
     qt = queries.select("_blk", "qkey", "term").where(F.col("term").isNotNull()).distinct()
-    return match_weighted(query_term_postings(index, qt, model), qt, k, mode, broadcast_queries)
+    return match_weighted(query_term_postings(index, qt, model), qt, k, mode, broadcast_queries, single_terms)
 
 
 def match_weighted(
-    wpost: DataFrame, queries: DataFrame, k: int, mode: str = "any", broadcast_queries: bool = False
+    wpost: DataFrame, queries: DataFrame, k: int, mode: str = "any", broadcast_queries: bool = False,
+    single_terms: bool = False,
 ) -> DataFrame:
     """``match_terms`` over precomputed weighted postings ``(_blk, doc, term, df, w)``.
 
@@ -90,6 +92,12 @@ def match_weighted(
         F.min_by("term", F.struct("df", "term")).alias("rarest"),
     )
 
+    if single_terms:
+        # One term per query: the term's own top-k list is the answer.
+        top = per_term_top(wpost, k).select("_blk", "term", "doc", F.col("w").alias("score"))
+        hits = qt.join(top, ["_blk", "term"]).select("_blk", "qkey", "doc", "score")
+        return top_k_per_group(hits, ["_blk", "qkey"], by_score(), k).select("_blk", "qkey", "doc", "score", "rank")
+
     lists = per_term_top(wpost, k).select("_blk", "term", "doc")
     single = qt.join(lists, ["_blk", "term"]).select("_blk", "qkey", "doc")
 

@@ -39,7 +39,7 @@ def _single(hits: DataFrame) -> DataFrame:
 def term_batch(index: TextIndex, requests: DataFrame, k: int, model: str = "bm25") -> DataFrame:
     """Documents holding the lower-cased, unsplit request text as a term."""
     qt = requests.select(F.lit("").alias("_blk"), "qkey", F.lower("text").alias("term"))
-    return match_terms(index, qt, k, "any", model).select(*RESULT_COLS)
+    return match_terms(index, qt, k, "any", model, single_terms=True).select(*RESULT_COLS)
 
 
 def term_search(index: TextIndex, term: str, k: int = 10, model: str = "bm25") -> DataFrame:
