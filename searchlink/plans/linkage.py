@@ -81,9 +81,18 @@ def visa_top5_rows(spark: SparkSession, base_dir: str, k: int = 5, broadcast_que
     hits = answer_term_sets(index, queries, k, "all", broadcast_queries=broadcast_queries)
     hits = expand_multiplicity(hits.join(counts, "doc"), k, ["_blk", "qkey"])
     first = first_docs_per_block(counts, "doc", k, extra=("n",))
-    first = expand_multiplicity(first, k, ["_blk"]).withColumn("score", F.lit(1.0))
+    first = expand_multiplicity(first, k, ["_blk"]).orderBy("rank").collect()
+    # The fallback is the same k rows for every name without a long word (k <= 100), so they
+    # travel as a literal array instead of through a join.
+    fb_type = "array<struct<rank:bigint,doc:string,score:double>>"
+    fb = F.array(*[
+        F.struct(F.lit(r["rank"]).cast("long").alias("rank"), F.lit(r["doc"]).cast("string").alias("doc"), F.lit(1.0).alias("score"))
+        for r in first
+    ]).cast(fb_type) if first else F.array().cast(fb_type)
     matched = keyed.where(~F.col("is_fallback")).join(hits.select("_blk", "qkey", "rank", "doc", "score"), ["_blk", "qkey"], "left")
-    fallback = keyed.where(F.col("is_fallback")).join(F.broadcast(first.select("_blk", "rank", "doc", "score")), "_blk", "left")
+    fallback = keyed.where(F.col("is_fallback")).select("*", F.explode_outer(fb).alias("_f")).select(
+        *keyed.columns, "_f.rank", "_f.doc", "_f.score"
+    )
     out = matched.unionByName(fallback)
     return out.select(
         "geonameid", "name", F.col("rank").cast("long"), F.col("doc").alias("employer_city"),
