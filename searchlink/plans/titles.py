@@ -399,3 +399,20 @@ def timed(fn):
     t0 = time.time()
     out = fn()
     return out, int((time.time() - t0) * 1000)
+
+
+def title_index_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Term and collection statistics of the title index: per term its document and
+    collection frequency, with the document count and average length on every row."""
+    index = build_index(title_documents(spark, base_dir), "page_id", "clean_title", positions=False)
+    terms = index.terms.select("_blk", "term", F.col("df").cast("long"), "cf")
+    return index.with_stats(terms).select(
+        "term", "df", "cf", F.col("n_docs").cast("long").alias("n_docs"), F.col("avgdl").cast("double")
+    )
+
+
+TITLE_INDEX_STATS_SQL = rf"""
+WITH p AS ({TITLE_INDEX_SQL}),
+st AS (SELECT count(*) AS n_docs, avg(dl) AS avgdl FROM (SELECT DISTINCT page_id, dl FROM p))
+SELECT term, count(*) AS df, sum(tf) AS cf, st.n_docs, st.avgdl FROM p, st GROUP BY term, st.n_docs, st.avgdl
+"""

@@ -21,6 +21,7 @@ CASES = [
     (T.search_title_all_terms, T.SEARCH_TITLE_ALL_TERMS_SQL),
     (T.search_title_any_term, T.SEARCH_TITLE_ANY_TERM_SQL),
     (T.search_title_match_all, T.SEARCH_TITLE_MATCH_ALL_SQL),
+    (T.title_index_stats, T.TITLE_INDEX_STATS_SQL),
 ]
 
 
