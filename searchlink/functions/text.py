@@ -75,8 +75,8 @@ def positioned_terms(
     words = list(stop_words or ())
     if not words:
         return with_pos
-    stops = stop_word_array(words)
-    return F.filter(with_pos, lambda x: ~F.array_contains(stops, x["term"]))
+    # A literal IN list becomes a hashed set lookup.
+    return F.filter(with_pos, lambda x: ~x["term"].isin(*words))
 
 
 def link_terms(
