@@ -69,17 +69,19 @@ def text_statistics(text: str) -> tuple[int, ...]:
 
 def document_statistics(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` of ``docs`` and the statistics of each whole text (null: empty)."""
+    source, text = texts_beside(docs, keep)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in STATS.split(", ")]
         for batch in batches:
-            rows = [text_statistics(v.as_py() or "") for v in batch.column(len(keep))]
+            rows = [text_statistics(v.as_py() or "") for v in batch.column(text)]
             cols = list(zip(*rows, strict=True)) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], *(pa.array(c, pa.int64()) for c in cols)], names=[*keep, *names]
             )
 
     out = ", ".join([*column_types(docs, keep), STATS])
-    return texts_beside(docs, keep).mapInArrow(measure, out)
+    return source.mapInArrow(measure, out)
 
 
 def adaptive_limits(stats: DataFrame, groups: tuple[str, str] = ("lang", "source"), reach: float = 8.0,
@@ -109,7 +111,7 @@ def adaptive_limits(stats: DataFrame, groups: tuple[str, str] = ("lang", "source
                 cols.append((mid - reach * spread).alias(f"{s}_min"))
         return df.select(*keys, F.struct("n", *cols).alias("/".join(["limits", *keys])))
 
-    a, b, c = limits(fine, outer, inner), limits(middle, outer), limits(whole)
+    a, b, c = limits(fine, outer, inner), limits(middle, outer), limits(whole.where("n > 0"))
     enough = lambda col: F.when(F.col(f"`{col}`.n") >= least_docs, F.col(f"`{col}`"))
     top = c.scalar()
     b = b.withColumnRenamed(outer, "wider")
