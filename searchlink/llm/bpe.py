@@ -35,8 +35,8 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼-¾", "\t-\r \x85\xa
 LATIN_PATTERN = f" ?[{_L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 BEYOND_LATIN = re.compile("[^\0-\u024f]")
 
-#: A worker remembers the ids of so many distinct pieces before it starts afresh.
-MOST_PIECES = 1_000_000
+#: A task remembers the ids of so many distinct pieces before it starts afresh.
+MOST_PIECES = 400_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -208,7 +208,7 @@ def _vocabulary(shared, key: str) -> ByteBpe:
     return _LOADED[key]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their texts take about ``most_bytes`` at most, never within a row."""
     for batch in batches:
         ends = np.cumsum(np.nan_to_num(np.array(pc.binary_length(batch.column(text)).to_pylist(), float)))
@@ -230,11 +230,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, *keep: str, ids: bool = True,
     tokens = read_ranks(ranks_path)
     shared, key = docs.sparkSession.sparkContext.broadcast(tokens), hashlib.sha256(b"\0".join(tokens)).hexdigest()
     k = len(keep)
+    source, text = texts_beside(docs, keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(shared, key)
-        for batch in slices(batches, k):
-            encoded = bpe.encode(v.as_py() or "" for v in batch.column(k))
+        for batch in slices(batches, text):
+            encoded = bpe.encode(v.as_py() or "" for v in batch.column(text))
             plain = [bpe.decode(x) for x in encoded]
             columns = {
                 "n_tokens": pa.array(map(len, encoded), pa.int64()),
@@ -246,7 +247,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, *keep: str, ids: bool = True,
             if decoded:
                 columns["decoded"] = pa.array([x.decode() for x in plain], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:k], *columns.values()], names=[*keep, *columns])
+        bpe.forget()
 
     out = column_types(docs, keep)
     out += ["n_tokens long", "ids_sha256 string", "decoded_sha256 string"] + ["ids array<int>"] * ids + ["decoded string"] * decoded
-    return texts_beside(docs, keep).mapInArrow(run, ", ".join(out))
+    return source.mapInArrow(run, ", ".join(out))

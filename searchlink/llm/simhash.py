@@ -44,14 +44,15 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, *keep: str, shingle: int = 3) -> DataFrame:
     """The columns ``keep`` and ``fingerprint`` (a long with the same 64 bits) of every row."""
     k = len(keep)
+    source, text = texts_beside(docs, keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(v.as_py() or "", shingle) for v in batch.column(k)], np.uint64)
+            prints = np.array([fingerprint(v.as_py() or "", shingle) for v in batch.column(text)], np.uint64)
             yield pa.RecordBatch.from_arrays([*batch.columns[:k], pa.array(prints.view(np.int64))], names=[*keep, "fingerprint"])
 
     out = column_types(docs, keep)
-    return texts_beside(docs, keep).mapInArrow(run, ", ".join([*out, "fingerprint long"]))
+    return source.mapInArrow(run, ", ".join([*out, "fingerprint long"]))
 
 
 def covering_sets(shared: int, size: int) -> list[tuple[int, ...]]:

@@ -27,9 +27,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def texts_beside(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` and after them the texts, which may be among ``keep`` as well."""
-    return docs.select(*keep, F.col("text").alias("whole text"))
+def texts_beside(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, int]:
+    """The columns ``keep`` and ``text`` once, wherever it stands, and its position."""
+    columns = list(dict.fromkeys([*keep, "text"]))
+    return docs.select(*columns), columns.index("text")
 
 
 def column_types(docs: DataFrame, keep: Sequence[str]) -> list[str]:

@@ -143,17 +143,18 @@ def marker_terms(examples: DataFrame, least_texts: int = 4, least_evidence: floa
 def marker_vectors(docs: DataFrame, markers: Markers, *keep: str) -> DataFrame:
     """The columns ``keep`` with ``terms`` and ``counts`` of the markers in each whole text."""
     k = len(keep)
+    source, text = texts_beside(docs, keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(markers.count(v.as_py() or "").items()) for v in batch.column(k)]
+            found = [sorted(markers.count(v.as_py() or "").items()) for v in batch.column(text)]
             terms, counts = ([[x[i] for x in f] for f in found] for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:k], pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))], names=[*keep, "terms", "counts"]
             )
 
     out = column_types(docs, keep)
-    return texts_beside(docs, keep).mapInArrow(run, ", ".join([*out, "terms array<int>", "counts array<int>"]))
+    return source.mapInArrow(run, ", ".join([*out, "terms array<int>", "counts array<int>"]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, *keep: str, usable: Column | None = None, most_examples: int = 10_000, k: int = 12) -> DataFrame:
