@@ -48,6 +48,8 @@ class TextIndex:
     postings: DataFrame
     docs: DataFrame
     blocked: bool = False
+    #: The analysed tokens that ``postings`` group, until those are saved or persisted.
+    tokens: DataFrame | None = None
 
     @property
     def terms(self) -> DataFrame:
@@ -78,12 +80,31 @@ class TextIndex:
             ).drop("_st")
         return df.join(self.stats, "_blk")
 
+    def postings_of(self, wanted: DataFrame) -> DataFrame:
+        """Postings, without positions, of the terms ``wanted(_blk, term)`` only.
+
+        On an index that is still being built, other terms go before tokens are grouped.
+        """
+        if self.tokens is None:
+            return self.postings.drop("positions").join(wanted, ["_blk", "term"], "left_semi")
+        return group_tokens(self.tokens.join(wanted, ["_blk", "term"], "left_semi"), positions=False)
+
     def persist(self) -> "TextIndex":
         self.postings.persist()
         self.docs.persist()
+        self.tokens = None
         return self
 
 
+def group_tokens(tokens: DataFrame, positions: bool) -> DataFrame:
+    """One posting per document and term: its frequency and, on request, its positions."""
+    aggs = [F.count(F.lit(1)).cast("int").alias("tf")]
+    if positions:
+        aggs.append(F.array_sort(F.collect_list("pos")).alias("positions"))
+    postings = tokens.groupBy("doc", "_blk", "dl", "n", "term").agg(*aggs)
+    return postings.select("_blk", "doc", "term", "tf", "dl", "n", *(["positions"] if positions else []))
+
+
 def build_index(
     docs: DataFrame,
     doc_col: str,
@@ -111,16 +132,12 @@ def build_index(
         mult.alias("n"),
         positioned_terms(text, pattern, stop_words).alias("_t"),
     ).withColumn("dl", F.size("_t").cast("int"))
-    analysed = analysed.where(F.col("dl") > 0)
     tokens = analysed.select("_blk", "doc", "dl", "n", F.explode("_t").alias("x")).select(
         "_blk", "doc", "dl", "n", F.col("x.term").alias("term"), F.col("x.pos").alias("pos")
     )
-    aggs = [F.count(F.lit(1)).cast("int").alias("tf")]
-    if positions:
-        aggs.append(F.array_sort(F.collect_list("pos")).alias("positions"))
-    postings = tokens.groupBy("doc", "_blk", "dl", "n", "term").agg(*aggs)
-    postings = postings.select("_blk", "doc", "term", "tf", "dl", "n", *(["positions"] if positions else []))
-    return TextIndex(postings, analysed.select("_blk", "doc", "dl", "n"), blocked=block is not None)
+    # Exploding drops documents without terms by itself; only the table of documents needs a filter.
+    with_terms = analysed.select("_blk", "doc", "dl", "n").where(F.col("dl") > 0)
+    return TextIndex(group_tokens(tokens, positions), with_terms, blocked=block is not None, tokens=tokens)
 
 
 def weighted_postings(index: TextIndex, postings: DataFrame, terms: DataFrame, model: str = "bm25") -> DataFrame:
@@ -145,13 +162,15 @@ def index_tables(index: TextIndex) -> dict[str, DataFrame]:
 
 def save_index(index: TextIndex, path: str) -> None:
     """Write the index tables as Parquet, postings and terms range-partitioned and sorted by
-    term so that Parquet min/max statistics let a term lookup skip row groups."""
-    n = index.postings.sparkSession.sparkContext.defaultParallelism
+    term so that Parquet min/max statistics let a term lookup skip row groups. Postings are
+    partitioned by document as well, so a term that most documents hold spans several files;
+    adaptive execution fits the number of files to the data."""
     # The four tables derive from the same analysis; keep it for the duration of the save.
     kept = TextIndex(index.postings.persist(), index.docs.persist(), index.blocked)
     for name, df in index_tables(kept).items():
         if "term" in df.columns:
-            df = df.repartitionByRange(n, "term").sortWithinPartitions("term", "_blk", "doc" if "doc" in df.columns else "term")
+            order = ["term", "_blk", *(["doc"] if "doc" in df.columns else [])]
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
     kept.postings.unpersist()
     kept.docs.unpersist()

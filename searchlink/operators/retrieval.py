@@ -29,20 +29,24 @@ from pyspark.sql import functions as F
 from .index import TextIndex, weighted_postings
 from .topk import by_score, top_k_per_group
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows; otherwise leave the join to
-    a shuffle. The count is taken on the persisted table, which the join then reuses."""
-    df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
+def checked_broadcast(queries: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``queries(_blk, qkey, term)`` for broadcasting, or stop when it is too large for that.
+
+    The plan never changes silently: a larger query table needs the shuffled variant."""
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in queries.columns), F.lit(64))
+    size = queries.agg(F.sum(width)).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"{size} bytes of query terms are too many to broadcast (limit {max_bytes}); search without broadcast_queries")
+    return F.broadcast(queries)
 
 
 def query_term_postings(index: TextIndex, qterms: DataFrame, model: str = "bm25") -> DataFrame:
     """Weighted postings ``(_blk, doc, term, df, w)`` of the terms used by the queries."""
     wanted = qterms.select("_blk", "term").distinct()
-    rel = index.postings.drop("positions").join(wanted, ["_blk", "term"], "left_semi")
+    rel = index.postings_of(wanted)
     df = rel.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
     return weighted_postings(index, rel, df, model).select("_blk", "doc", "term", "df", "w")
 

@@ -456,8 +456,8 @@ def validated_petitions(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     employer city are set aside with a reason."""
     p = petitions(spark, base_dir).distinct()
     cur = p.groupBy("lca_case_number").agg(
-        F.max_by(F.struct("lca_case_status", "lca_case_submit", "lca_case_employer_city", "lca_case_employer_state"),
-                 F.struct("lca_case_submit", "lca_case_status")).alias("c"),
+        # City and state break ties between filings of the same time and status.
+        F.max(F.struct("lca_case_submit", "lca_case_status", "lca_case_employer_city", "lca_case_employer_state")).alias("c"),
         F.count(F.lit(1)).alias("n_filings"),
     )
     rows = cur.select(
@@ -488,13 +488,14 @@ def visa_petitions_validated(spark: SparkSession, base_dir: str, out_dir: str |
 VISA_PETITIONS_VALIDATED_SQL = r"""
 WITH d AS (SELECT DISTINCT * FROM visa_petitions),
 c AS (
-  SELECT lca_case_number,
-         arg_max(lca_case_status, (lca_case_submit, lca_case_status)) AS st,
-         max(lca_case_submit) AS submitted,
-         arg_max(lca_case_employer_city, (lca_case_submit, lca_case_status)) AS city,
-         arg_max(lca_case_employer_state, (lca_case_submit, lca_case_status)) AS employer_state,
-         count(*) AS n_filings
-  FROM d GROUP BY 1
+  SELECT lca_case_number, lca_case_status AS st, lca_case_submit AS submitted, lca_case_employer_city AS city,
+         lca_case_employer_state AS employer_state, count(*) OVER (PARTITION BY lca_case_number) AS n_filings
+  FROM d
+  QUALIFY row_number() OVER (
+    PARTITION BY lca_case_number
+    ORDER BY lca_case_submit DESC NULLS LAST, lca_case_status DESC NULLS LAST,
+             lca_case_employer_city DESC NULLS LAST, lca_case_employer_state DESC NULLS LAST
+  ) = 1
 )
 SELECT lca_case_number, upper(trim(st)) AS status, submitted,
        upper(regexp_replace(trim(city), '\s+', ' ', 'g')) AS employer_city, employer_state, n_filings

@@ -7,7 +7,6 @@ non-null ``page_title``, keyed by ``page_id``; their text is the cleaned title.
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -394,13 +393,6 @@ SEARCH_TITLE_PHRASE_SQL = _phrase_sql(DEFAULT_PHRASE.split())
 INDEX_SAVE_RELOAD_SQL = SEARCH_TITLE_TERM_BM25_SQL
 
 
-def timed(fn):
-    """Run ``fn`` and return ``(result, elapsed_ms)``."""
-    t0 = time.time()
-    out = fn()
-    return out, int((time.time() - t0) * 1000)
-
-
 def title_index_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term and collection statistics of the title index: per term its document and
     collection frequency, with the document count and average length on every row."""

@@ -13,7 +13,6 @@ import tempfile
 import time
 import uuid
 from collections.abc import Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +35,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, n: int | None = None, *cols: str) -> DataFrame:
-    """Spread a table over ``n`` partitions (default: the cluster's parallelism), by ``cols``
-    when given. Rows are unchanged."""
-    n = n or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, *cols) if cols else df.repartition(n)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints named by ``spark.checkpoint.dir``.
 
@@ -99,18 +91,9 @@ def run_day(day: str | None = None) -> str:
 
 @dataclass
 class Stopwatch:
-    """Elapsed wall time of a job's stages, recorded as timing rows."""
+    """Elapsed wall time of a job, recorded as a timing row."""
 
     started_ms: int = field(default_factory=lambda: int(time.time() * 1000))
-    laps: dict[str, int] = field(default_factory=dict)
-
-    @contextmanager
-    def lap(self, name: str):
-        t0 = time.time()
-        try:
-            yield
-        finally:
-            self.laps[name] = int((time.time() - t0) * 1000)
 
     def elapsed_ms(self) -> int:
         return int(time.time() * 1000) - self.started_ms
