@@ -121,7 +121,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", run: in
     """
     spans = staged(document_spans(docs, id_column, run, longest), "passage-spans")
     owners = spans.groupBy("span").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.max("again").alias("within"))
-    owners = owners.where((F.col("owner") < F.col("last")) | F.col("within")).select("span", "owner")
+    # Staged, so that the join below may split a span that very many documents share.
+    owners = staged(owners.where((F.col("owner") < F.col("last")) | F.col("within")).select("span", "owner"), "passage-owners")
     repeated = spans.join(owners, "span").where(F.col("again") | (F.col("id") != F.col("owner")))
     drops = repeated.groupBy(F.col("id").alias("of")).agg(F.collect_set(F.struct("at", "span")).alias("drop"))
     names = docs.columns
