@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.scoring import bm25
 from ..functions.text import ENGLISH_STOP_WORDS, UNICODE_TOKEN, link_terms, token_array
-from ..operators.index import TextIndex, build_index, block_key
+from ..operators.index import TextIndex, build_index
 from ..operators.linkage import (
     answer_term_sets,
     answer_weighted,
@@ -23,7 +22,7 @@ from ..operators.linkage import (
     keyed_terms,
 )
 from ..operators.search import deletion_variants, boolean_batch
-from ..operators.topk import by_score, check_k, top_k, top_k_per_group
+from ..operators.topk import check_k, top_k
 from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, read_runs, read_table, work_dir
 
 # Default parameters of the registered jobs.
