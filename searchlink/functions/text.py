@@ -79,6 +79,45 @@ def positioned_terms(
     return F.filter(with_pos, lambda x: ~x["term"].isin(*words))
 
 
+def stemmed_terms(text: Column | str) -> Column:
+    """``positioned_terms`` with every term replaced by its plural-stripped stem."""
+    return F.transform(positioned_terms(text), lambda x: F.struct(plural_stem(x["term"]).alias("term"), x["pos"].alias("pos")))
+
+
+def keyword_term(text: Column | str) -> Column:
+    """The whole non-empty text as a single term, case and white space kept."""
+    t = col_of(text)
+    nothing = F.array().cast("array<struct<term: string, pos: int>>")
+    return F.when(F.length(t) > 0, F.array(F.struct(t.alias("term"), F.lit(0).alias("pos")))).otherwise(nothing)
+
+
+def substrings(token: Column, n: int) -> Column:
+    """All substrings of ``token`` with ``n`` characters, in order."""
+    starts = F.sequence(F.lit(1), F.length(token) - n + 1)
+    return F.when(F.length(token) >= n, F.transform(starts, lambda i: F.substring(token, i, n))).otherwise(F.array().cast("array<string>"))
+
+
+def ngram_array(token: Column, min_n: int = 2, max_n: int = 5) -> Column:
+    """All substrings of ``token`` with length ``min_n`` to ``max_n``."""
+    return F.flatten(F.array(*(substrings(token, n) for n in range(min_n, max_n + 1))))
+
+
+def ngram_terms(text: Column | str) -> Column:
+    """Every n-gram inside the tokens of ``text`` as a term, at its token's position."""
+    grams = F.transform(
+        positioned_terms(text), lambda x: F.transform(ngram_array(x["term"]), lambda g: F.struct(g.alias("term"), x["pos"].alias("pos")))
+    )
+    return F.flatten(grams)
+
+
+def fragment_ngrams(text: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
+    """The n-grams that a title must hold to contain the typed ``text``: a short run of letters and
+    digits itself, or every longest n-gram of a longer run. Shorter runs ask for nothing."""
+    return F.flatten(F.transform(
+        token_array(text), lambda t: F.when(F.length(t) > max_n, substrings(t, max_n)).otherwise(F.filter(F.array(t), lambda x: F.length(x) >= min_n))
+    ))
+
+
 def link_terms(
     name: Column | str,
     min_length: int = 4,

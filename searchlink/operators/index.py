@@ -23,7 +23,7 @@ aggregated by ``(doc, term)``. When the input is already hash-partitioned by the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -114,6 +114,7 @@ def build_index(
     block: Column | str | None = None,
     positions: bool = True,
     multiplicity: Column | str | None = None,
+    analysis: Callable[[Column | str], Column] | None = None,
 ) -> TextIndex:
     """Analyse ``text`` of every row of ``docs`` and build the index tables.
 
@@ -121,6 +122,8 @@ def build_index(
     of ``pattern``; positions count all tokens from 0 before ``stop_words`` are removed, and
     ``dl`` counts the tokens that remain. Documents left without terms get no rows.
     ``multiplicity`` gives the number of source rows a document stands for (default 1).
+    ``analysis`` replaces ``pattern`` and ``stop_words``: it turns the text into an array of
+    ``struct<term, pos>``, such as stems, n-grams or the whole value as one term.
     """
     if multiplicity is None:
         mult = F.lit(1).cast("long")
@@ -130,7 +133,7 @@ def build_index(
         block_key(block).alias("_blk"),
         F.col(doc_col).alias("doc"),
         mult.alias("n"),
-        positioned_terms(text, pattern, stop_words).alias("_t"),
+        (analysis(text) if analysis else positioned_terms(text, pattern, stop_words)).alias("_t"),
     ).withColumn("dl", F.size("_t").cast("int"))
     tokens = analysed.select("_blk", "doc", "dl", "n", F.explode("_t").alias("x")).select(
         "_blk", "doc", "dl", "n", F.col("x.term").alias("term"), F.col("x.pos").alias("pos")

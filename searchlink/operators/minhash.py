@@ -6,7 +6,8 @@ Representatives get ``bands * rows`` MinHash values, computed with built-in hash
 over the shingle array; two representatives become candidates when all ``rows`` values of
 some band agree. With 20 bands of 5 rows a pair with Jaccard 0.8 is a candidate with
 probability 1 - (1 - 0.8**5)**20 > 0.999. Every candidate is verified with its exact Jaccard
-similarity on the shingle strings, so no false pair is returned.
+similarity, so no false pair is returned. Shingles are compared as 64-bit hashes; their text never
+leaves the task that cut it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import stored
+
 
 def shingles(tokens: Column, width: int = 5) -> Column:
     """Distinct runs of ``width`` consecutive tokens, joined by spaces (empty when shorter)."""
@@ -45,21 +48,21 @@ def band_keys(hashes: Column, bands: int, rows: int) -> Column:
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """``(doc_a, doc_b, jaccard)`` with ``doc_a < doc_b`` for documents ``(doc, sh)`` whose
     shingle sets have Jaccard similarity at least ``threshold``."""
-    # Both tables feed several branches of the plan; keeping them avoids re-tokenising.
-    d = docs.where(F.size("sh") > 0).withColumn("sh", F.array_sort("sh")).withColumn("_set", F.xxhash64(F.array_join("sh", "\n"))).persist()
-    reps = d.groupBy("_set", "sh").agg(F.min("doc").alias("rep")).withColumn(
-        "hs", F.transform("sh", lambda x: F.xxhash64(x))
-    ).persist()
-    members = d.join(reps.select("_set", "sh", "rep"), ["_set", "sh"]).select("doc", "rep")
+    hashed = stored(docs.select("doc", F.transform("sh", lambda x: F.xxhash64(x)).alias("hs")), "shingle-hashes")
+    # Two independent hashes of the whole set tell sets apart without moving them.
+    print_ = F.struct(F.xxhash64("hs").alias("a"), F.xxhash64(F.lit(1), F.reverse("hs")).alias("b"))
+    d = hashed.where(F.size("hs") > 0).withColumn("hs", F.sort_array("hs")).withColumn("print", print_)
+    reps = d.groupBy("print").agg(F.min("doc").alias("rep"))
+    members = stored(d.select("doc", "print").join(reps, "print").select("doc", "rep"), "shingle-set-members")
+    s = d.select(F.col("doc").alias("rep"), "hs").join(members.select("rep").distinct(), "rep", "left_semi")
 
-    banded = reps.select("rep", F.posexplode(band_keys(F.col("hs"), bands, rows)).alias("band", "key"))
+    banded = stored(s.select("rep", F.posexplode(band_keys(F.col("hs"), bands, rows)).alias("band", "key")), "minhash-bands")
     a, b = banded.alias("a"), banded.alias("b")
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.rep") < F.col("b.rep"))) \
         .select(F.col("a.rep").alias("ra"), F.col("b.rep").alias("rb")).distinct()
-    s = reps.select("rep", "sh")
     verified = (
-        cand.join(s.select(F.col("rep").alias("ra"), F.col("sh").alias("sa")), "ra")
-        .join(s.select(F.col("rep").alias("rb"), F.col("sh").alias("sb")), "rb")
+        cand.join(s.select(F.col("rep").alias("ra"), F.col("hs").alias("sa")), "ra")
+        .join(s.select(F.col("rep").alias("rb"), F.col("hs").alias("sb")), "rb")
         .withColumn("jaccard", F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
         .where(F.col("jaccard") >= F.lit(threshold))
         .select("ra", "rb", "jaccard")

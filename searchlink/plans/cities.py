@@ -4,7 +4,7 @@ gazetteer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import geohash, parse_coordinate, quad_cell, valid_lat_lon
@@ -12,15 +12,15 @@ from ..functions.text import link_terms
 from ..operators.graph import connected_components
 from ..operators.spatial import nearest_k, nearest_within, radius_pairs
 from ..operators.topk import top_k
-from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, read_runs, read_table, work_dir
+from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, checkpoint_dir, read_runs, read_table, work_dir
 
 RADIUS_KM = 3.0
 RUN_DAY = "2016-12-01"
 
 
-def city_points(spark: SparkSession, base_dir: str) -> DataFrame:
+def city_points(spark: SparkSession, base_dir: str, table: str = "world_cities") -> DataFrame:
     """``(city_id, lon, lat, city, country)`` for rows with usable coordinates."""
-    wc = read_table(spark, base_dir, "world_cities")
+    wc = read_table(spark, base_dir, table)
     pts = wc.select(
         "city_id", parse_coordinate("Longitude").alias("lon"), parse_coordinate("Latitude").alias("lat"),
         F.col("City").alias("city"), F.col("Country").alias("country"),
@@ -300,3 +300,67 @@ def place_duplicate_clusters(spark: SparkSession, base_dir: str, radius_km: floa
     return comp.join(sizes, "component").select(
         F.col("id").alias("geonameid"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def settlements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gazetteer's populated places: ``geonameid``, ``lat``, ``lon``, ``name`` and ``asciiname``."""
+    return place_points(spark, base_dir).where(F.col("featureclass") == "P").select(
+        "geonameid", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "name", "asciiname"
+    )
+
+
+#: Half the circumference of the Earth, rounded up: no two points are farther apart.
+FARTHEST_KM = 20016.0
+
+
+def world_city_nearest_places(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest populated places of every valid city, however far away. The search radius
+    grows fourfold from some 80 metres, and only cities without an answer so far move on."""
+    near = nearest_k(
+        city_points(spark, base_dir), settlements(spark, base_dir), FARTHEST_KM, k, "city_id", "geonameid", levels=10, factor=4
+    )
+    return near.select(F.col("left_id").alias("city_id"), "rank", F.col("right_id").alias("geonameid"), "distance_km")
+
+
+WORLD_CITY_NEAREST_PLACES_SQL = rf"""
+WITH p AS ({CITY_POINTS_SQL}),
+d AS (SELECT city_id, geonameid,
+       2 * 6371.0088 * asin(sqrt(least(1, greatest(0,
+         pow(sin(radians(g.latitude - p.lat) / 2), 2) + cos(radians(g.latitude)) * cos(radians(p.lat)) * pow(sin(radians(g.longitude - p.lon) / 2), 2)))))
+         AS distance_km
+      FROM p, places g WHERE featureclass = 'P')
+SELECT city_id, row_number() OVER (PARTITION BY city_id ORDER BY round(distance_km, 6), geonameid) AS rank, geonameid, distance_km
+FROM d QUALIFY rank <= 3
+"""
+
+
+def nearest_first_matching(pairs: DataFrame) -> DataFrame:
+    """Pick pairs ``(left_id, right_id, distance_km)`` by distance (to six decimals), then ids, each id once.
+
+    A pair that comes first for both of its ids is picked in any order of work, so every round picks
+    all of those at once and drops the pairs that they rule out."""
+    checkpoint_dir(pairs.sparkSession)
+    place = F.struct(F.round("distance_km", 6), "left_id", "right_id")
+    left = pairs.withColumn("place", place).checkpoint()
+    picked = left.limit(0)
+    while not left.isEmpty():
+        firsts = [F.min("place").over(Window.partitionBy(c)) for c in ("left_id", "right_id")]
+        won = left.withColumns({"a": firsts[0], "b": firsts[1]}).where((F.col("place") == F.col("a")) & (F.col("place") == F.col("b"))).select(*left.columns).checkpoint()
+        picked = picked.union(won)
+        left = left.join(won.select("left_id"), "left_id", "left_anti").join(won.select("right_id"), "right_id", "left_anti").select(*left.columns).checkpoint()
+    return picked.drop("place")
+
+
+def settlement_merge(spark: SparkSession, base_dir: str, radius_km: float = 5.0) -> DataFrame:
+    """One register of the gazetteer's populated places and a second city list. Namesakes within
+    ``radius_km`` are paired, nearest first, each entry once; all others stand alone."""
+    pl = settlements(spark, base_dir).withColumn("_name", F.lower(F.trim("asciiname")))
+    points = city_points(spark, base_dir, "region_cities").withColumn("_name", F.lower(F.trim("city")))
+    pairs = radius_pairs(pl, points, radius_km, "geonameid", "city_id", extra_key=("_name",))
+    matched = nearest_first_matching(pairs.select("left_id", "right_id", "distance_km"))
+    matched = matched.select(F.col("left_id").alias("geonameid"), F.col("right_id").alias("city_id"), "distance_km")
+    cities = read_table(spark, base_dir, "region_cities").select("city_id", F.col("AccentCity").alias("name"))
+    alone = cities.join(matched.select("city_id"), "city_id", "left_anti")
+    return pl.join(matched, "geonameid", "left").select("geonameid", "city_id", "name", "distance_km").unionByName(
+        alone.select(F.lit(None).cast("long").alias("geonameid"), "city_id", "name", F.lit(None).cast("double").alias("distance_km"))
+    )

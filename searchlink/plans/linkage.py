@@ -8,11 +8,13 @@ into lower-cased runs of Unicode letters and digits.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import ENGLISH_STOP_WORDS, UNICODE_TOKEN, link_terms, token_array
-from ..operators.index import TextIndex, build_index
+from ..functions.text import ENGLISH_STOP_WORDS, UNICODE_TOKEN, link_terms, positioned_terms, token_array
+from ..operators.index import TextIndex, block_key, build_index
 from ..operators.linkage import (
     answer_term_sets,
     answer_weighted,
@@ -21,8 +23,9 @@ from ..operators.linkage import (
     hit_names,
     keyed_terms,
 )
+from ..operators.retrieval import query_term_postings
 from ..operators.search import deletion_variants, boolean_batch
-from ..operators.topk import check_k, top_k
+from ..operators.topk import by_score, check_k, top_k
 from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, read_runs, read_table, work_dir
 
 # Default parameters of the registered jobs.
@@ -255,6 +258,53 @@ def visa_field_index(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+#: Searchable petition fields and the words that each must hold by default.
+PETITION_FIELDS = {"employer_name": "lca_case_employer_name", "employer_city": "lca_case_employer_city", "job_title": "lca_case_job_title"}
+DEFAULT_FIELD_WORDS = {"employer_name": ("technologies",), "employer_city": ("port", "alderwick"), "job_title": ("engineer",)}
+
+
+def visa_fielded_search(spark: SparkSession, base_dir: str, words: Mapping[str, Iterable[str]] = DEFAULT_FIELD_WORDS, k: int = 10) -> DataFrame:
+    """The ``k`` best distinct petitions that hold all ``words`` of every named field in that field.
+
+    One index holds all fields, each a block of its own with its own statistics."""
+    check_k(k)
+    triples = petitions(spark, base_dir).groupBy(*(F.col(c).alias(n) for n, c in PETITION_FIELDS.items())).agg(F.count(F.lit(1)).alias("n_rows"))
+    fields = F.explode(F.array(*(F.struct(F.lit(n).alias("field"), F.col(n).alias("value")) for n in PETITION_FIELDS)))
+    values = triples.select(F.struct(*triples.columns).alias("doc"), fields.alias("f")).select("doc", "f.field", "f.value")
+    index = build_index(values, "doc", "value", pattern=UNICODE_TOKEN, block="field", positions=False)
+    asked = spark.createDataFrame([(f, " ".join(w)) for f, w in words.items()], "field string, text string")
+    terms = asked.select(block_key("field").alias("_blk"), F.explode(positioned_terms("text", UNICODE_TOKEN)).alias("x")).select("_blk", "x.term").distinct()
+    held = query_term_postings(index, terms).groupBy("doc").agg(F.sum("w").alias("score"), F.count(F.lit(1)).alias("held"))
+    hits = held.where(F.col("held") == terms.select(F.count(F.lit(1))).scalar())
+    return top_k(hits, by_score(), k).select("rank", "doc.*", "score")
+
+
+def _field_hits_sql(field: str, terms: tuple[str, ...]) -> str:
+    listed = ", ".join(f"'{t}'" for t in terms)
+    return rf"""
+SELECT id, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+FROM (SELECT id, term, count(*) AS tf FROM t WHERE field = '{field}' AND term IN ({listed}) GROUP BY id, term)
+JOIN (SELECT term, count(DISTINCT id) AS df FROM t WHERE field = '{field}' GROUP BY term) USING (term)
+JOIN (SELECT id, count(*) AS dl FROM t WHERE field = '{field}' GROUP BY id) USING (id),
+(SELECT count(DISTINCT id) AS n, count(*) / count(DISTINCT id) AS avgdl FROM t WHERE field = '{field}')
+GROUP BY id HAVING count(*) = {len(terms)}"""
+
+
+VISA_FIELDED_SEARCH_SQL = rf"""
+WITH d AS (
+  SELECT *, row_number() OVER () AS id FROM (
+    SELECT lca_case_employer_name AS employer_name, lca_case_employer_city AS employer_city, lca_case_job_title AS job_title, count(*) AS n_rows
+    FROM visa_petitions GROUP BY 1, 2, 3)),
+v AS ({" UNION ALL ".join(f"SELECT id, '{f}' AS field, unnest(regexp_extract_all(lower({f}), '[{chr(92)}p{{L}}{chr(92)}p{{N}}]+')) AS term FROM d" for f in PETITION_FIELDS)}),
+t AS (SELECT * FROM v WHERE term NOT IN ({", ".join(f"'{w}'" for w in ENGLISH_STOP_WORDS)})),
+h AS (SELECT id, sum(score) AS score FROM ({" UNION ALL ".join(_field_hits_sql(f, w) for f, w in DEFAULT_FIELD_WORDS.items())})
+      GROUP BY id HAVING count(*) = {len(DEFAULT_FIELD_WORDS)})
+SELECT row_number() OVER (ORDER BY round(score, 6) DESC, employer_name, employer_city, job_title) AS rank,
+       employer_name, employer_city, job_title, n_rows, score
+FROM h JOIN d USING (id) QUALIFY rank <= 10
+"""
+
+
 def top_employer_cities(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent raw employer city values, null being a value of its own."""
     g = petitions(spark, base_dir).groupBy(F.col("lca_case_employer_city").alias("employer_city")).agg(

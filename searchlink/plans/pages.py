@@ -9,16 +9,27 @@ per-document windows all reuse one shuffle of the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import ENGLISH_STOP_WORDS, clean_text, flatten_paragraphs, plural_stem, stop_word_array
+from ..functions.scoring import bm25, tfidf
+from ..functions.text import (
+    ENGLISH_STOP_WORDS,
+    clean_text,
+    flatten_paragraphs,
+    plural_stem,
+    positioned_terms,
+    stop_word_array,
+    token_array,
+)
 from ..operators.index import TextIndex, build_index, load_index, save_index
+from ..operators.linkage import keyed_terms
+from ..operators.retrieval import match_terms, match_weighted
 from ..operators.search import boolean_batch, phrase_search
 from ..operators.topk import check_k, top_k
 from ..operators.minhash import near_duplicate_pairs, shingles
 from ..operators.upsert import empty_state, upsert
-from ..sources.tables import Stopwatch, VERSION, append_timing, read_table, run_day, work_dir
+from ..sources.tables import Stopwatch, VERSION, append_timing, read_table, run_day, stored, work_dir
 from .titles import _STOP_SQL
 
 DEFAULT_PAGE_PHRASE = "rights reserved"
@@ -317,17 +328,127 @@ WHERE term NOT IN ({_STOP_SQL}) GROUP BY term, page_id, revision_id
 PAGE_INDEX_UPSERT_SQL = CURRENT_PAGE_POSTINGS_SQL
 
 
-def near_duplicate_pages(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Pairs of current page revisions whose bodies are near copies: Jaccard similarity of
-    their 5-token shingle sets (stop words kept) at least ``threshold``."""
-    revs = distinct_revisions(spark, base_dir, "page_id", "revision_id", "revised_at", "paragraphs")
-    cur = revs.groupBy("page_id").agg(
+def near_copies(revisions: DataFrame, threshold: float) -> DataFrame:
+    """``page_a``, ``page_b`` and ``jaccard`` of near copies among the current revisions of each page."""
+    cur = revisions.groupBy("page_id").agg(
         F.max_by(F.struct("revision_id", "paragraphs"), F.struct("revised_at", "revision_id")).alias("c")
     ).where(F.col("c.paragraphs").isNotNull())
-    toks = F.regexp_extract_all(F.lower(flatten_paragraphs("c.paragraphs")), F.lit("[a-z0-9]+"), 0)
-    tokenized = cur.select(F.col("page_id").alias("doc"), toks.alias("_tok"))
-    docs = tokenized.select("doc", shingles(F.col("_tok")).alias("sh")).persist()
-    docs.count()
+    # Tokens get a column of their own: inside the shingle expression they would be cut again for every shingle.
+    tokens = cur.select(F.col("page_id").alias("doc"), token_array(flatten_paragraphs("c.paragraphs")).alias("tokens"))
+    docs = tokens.select("doc", shingles(F.col("tokens")).alias("sh"))
     return near_duplicate_pairs(docs, threshold).select(
         F.col("doc_a").alias("page_a"), F.col("doc_b").alias("page_b"), F.col("jaccard").cast("double")
     )
+
+
+def near_duplicate_pages(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of current page revisions whose bodies are near copies: Jaccard similarity of
+    their 5-token shingle sets (stop words kept) at least ``threshold``."""
+    return near_copies(read_table(spark, base_dir, "articles"), threshold)
+
+
+def mirrored_page_copies(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Near copies among the current revisions of the encyclopedia and of a mirror of it."""
+    columns = ["page_id", "revision_id", "revised_at", "paragraphs"]
+    both = [read_table(spark, base_dir, t).select(*columns) for t in ("articles", "mirror_articles")]
+    return near_copies(both[0].unionByName(both[1]), threshold)
+
+
+def logged_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct texts of all logged requests."""
+    return read_table(spark, base_dir, "query_log").select("query_text").where(F.col("query_text").isNotNull()).distinct()
+
+
+def body_words(text: str) -> Column:
+    """The distinct words of a request, analysed like page bodies."""
+    return F.array_distinct(F.transform(positioned_terms(clean_text(text)), lambda x: x["term"]))
+
+
+#: Scoring settings of the index: similarity formula, with or without document lengths.
+RANKING_SETTINGS = {
+    "bm25": lambda: bm25("tf", "dl", "df", "n_docs", "avgdl"),
+    "bm25_no_norms": lambda: bm25("tf", "dl", "df", "n_docs", "avgdl", b=0.0),
+    "classic": lambda: tfidf("tf", "dl", "df", "n_docs"),
+    "classic_no_norms": lambda: tfidf("tf", "dl", "df", "n_docs", omit_norms=True),
+}
+
+
+def page_ranking_settings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best revisions of every logged request under each scoring setting, with the rank
+    that BM25 gives them. Postings are fetched once and carry one weight per setting."""
+    check_k(k)
+    keyed, queries = keyed_terms(logged_texts(spark, base_dir), body_words("query_text"))
+    index = page_index(spark, base_dir, positions=False)
+    postings = stored(index.postings_of(queries.select("_blk", "term").distinct()), "ranking-postings")
+    df = postings.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
+    weighted = index.with_stats(postings.join(df, ["_blk", "term"])).select(
+        "_blk", "doc", "term", "df", *(weight().alias(name) for name, weight in RANKING_SETTINGS.items())
+    )
+    weighted = stored(weighted, "ranking-weights")
+    hits = None
+    for name in RANKING_SETTINGS:
+        found = match_weighted(weighted.withColumn("w", F.col(name)), queries, k).withColumn("setting", F.lit(name))
+        hits = found if hits is None else hits.unionByName(found)
+    hits = stored(hits, "ranking-hits")
+    bm25_ranks = hits.where(F.col("setting") == "bm25").select("_blk", "qkey", "doc", F.col("rank").alias("bm25_rank"))
+    return keyed.join(hits.join(bm25_ranks, ["_blk", "qkey", "doc"], "left"), ["_blk", "qkey"]).select(
+        "query_text", "setting", "rank", F.col("doc").alias("revision_id"), "score", "bm25_rank"
+    )
+
+
+def _ranking_sql(setting: str, weight: str) -> str:
+    return f"""
+SELECT query_text, '{setting}' AS setting, row_number() OVER (PARTITION BY query_text ORDER BY round(sum({weight}), 6) DESC, revision_id) AS rank,
+       revision_id, sum({weight}) AS score
+FROM h GROUP BY query_text, revision_id QUALIFY rank <= 10"""
+
+
+PAGE_RANKING_SETTINGS_SQL = rf"""
+WITH p AS ({PAGE_POSTINGS_SQL}),
+st AS (SELECT count(*) AS n, avg(dl) AS avgdl FROM (SELECT DISTINCT revision_id, dl FROM p)),
+df AS (SELECT term, count(*) AS df FROM p GROUP BY term),
+q AS (SELECT DISTINCT query_text, unnest(regexp_extract_all(lower(regexp_replace(replace(query_text, '_', ' '), '[^a-zA-Z0-9 	
+
+]', '', 'g')), '[a-z0-9]+')) AS term
+      FROM query_log WHERE query_text IS NOT NULL),
+h AS (SELECT DISTINCT query_text, revision_id, term, tf, dl, df, n, avgdl, ln(1 + (n - df + 0.5) / (df + 0.5)) AS idf FROM q JOIN p USING (term) JOIN df USING (term), st),
+r AS ({" UNION ALL ".join(f"({_ranking_sql(s, w)})" for s, w in (
+    ("bm25", "idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))"),
+    ("bm25_no_norms", "idf * tf * 2.2 / (tf + 1.2)"),
+    ("classic", "sqrt(tf) * (1 + ln((n + 1) / (df + 1))) / sqrt(dl)"),
+    ("classic_no_norms", "sqrt(tf) * (1 + ln((n + 1) / (df + 1)))"),
+))})
+SELECT r.*, b.rank AS bm25_rank FROM r LEFT JOIN r b ON b.setting = 'bm25' AND b.query_text = r.query_text AND b.revision_id = r.revision_id
+"""
+
+
+def page_search_snippets(spark: SparkSession, base_dir: str, k: int = 10, width: int = 20) -> DataFrame:
+    """The ``k`` best revisions of every logged request, each with the run of ``width`` tokens that
+    holds the most of the request's words (the earliest such run).
+
+    Only a run that ends with a searched word, or the first of the body, can be the earliest best
+    one, so one window over the positions of the searched words finds it.
+    """
+    check_k(k)
+    keyed, queries = keyed_terms(logged_texts(spark, base_dir), body_words("query_text"))
+    index = page_index(spark, base_dir, positions=False)
+    hits = stored(match_terms(index, queries, k), "snippet-hits")
+    wanted = hits.select(F.col("doc").alias("revision_id")).distinct()
+    bodies = stored(page_documents(spark, base_dir).join(wanted, "revision_id", "left_semi").select(F.col("revision_id").alias("doc"), "body"), "snippet-bodies")
+    placed = bodies.select("doc", F.explode(positioned_terms("body")).alias("x")).select("doc", "x.term", "x.pos")
+    found = hits.select("_blk", "qkey", "doc").join(queries, ["_blk", "qkey"]).join(placed, ["doc", "term"])
+    run = Window.partitionBy("_blk", "qkey", "doc").orderBy("pos").rangeBetween(1 - width, 0)
+    runs = found.select("_blk", "qkey", "doc", F.greatest(F.col("pos") - (width - 1), F.lit(0)).alias("first"), F.size(F.collect_set("term").over(run)).alias("n_words"))
+    best = runs.groupBy("_blk", "qkey", "doc").agg(F.max(F.struct("n_words", (-F.col("first")).alias("before"))).alias("b"))
+    pieces = F.regexp_extract_all("body", F.lit("[^A-Za-z0-9]*[A-Za-z0-9]+"), 0)
+    upto = lambda n: F.char_length(F.array_join(F.slice("pieces", F.lit(1), n), ""))
+    lead = F.char_length(F.regexp_extract(F.element_at("pieces", F.col("first") + 1), "^[^A-Za-z0-9]*", 0))
+    shown = (
+        hits.join(best, ["_blk", "qkey", "doc"]).join(bodies, "doc")
+        .select("_blk", "qkey", "doc", "rank", "score", "b.n_words", (-F.col("b.before")).alias("first"), "body", pieces.alias("pieces"))
+        .withColumns({"start_offset": (upto(F.col("first")) + lead).cast("int"), "end_offset": upto(F.col("first") + width).cast("int")})
+    )
+    return keyed.join(shown, ["_blk", "qkey"]).select(
+        "query_text", "rank", F.col("doc").alias("revision_id"), "score", "n_words", "start_offset", "end_offset",
+        F.substring("body", F.col("start_offset") + 1, F.col("end_offset") - F.col("start_offset")).alias("snippet"),
+    )

@@ -7,11 +7,12 @@ non-null ``page_title``, keyed by ``page_id``; their text is the cleaned title.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import ENGLISH_STOP_WORDS, clean_text, positioned_terms
+from ..functions.text import ENGLISH_STOP_WORDS, clean_text, ngram_array, positioned_terms
 from ..operators.index import TextIndex, build_index, save_index, load_index
 from ..operators.search import (
     all_terms_search,
@@ -130,19 +131,6 @@ SELECT kw AS keyword, page_id FROM d WHERE length(kw) > 0
 """
 
 
-def ngram_array(token, min_n: int = 2, max_n: int = 5):
-    """All substrings of ``token`` with length ``min_n`` to ``max_n``."""
-
-    def of_length(n: int):
-        return F.when(
-            F.length(token) >= n,
-            F.transform(F.sequence(F.lit(1), F.length(token) - n + 1), lambda i: F.substring(token, i, n)),
-        ).otherwise(F.array().cast("array<string>"))
-
-    per_n = [of_length(n) for n in range(min_n, max_n + 1)]
-    return F.flatten(F.array(*per_n))
-
-
 def title_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Character n-grams (2 to 5) inside each title token, counted per title."""
     toks = title_tokens(spark, base_dir)
@@ -408,3 +396,31 @@ WITH p AS ({TITLE_INDEX_SQL}),
 st AS (SELECT count(*) AS n_docs, avg(dl) AS avgdl FROM (SELECT DISTINCT page_id, dl FROM p))
 SELECT term, count(*) AS df, sum(tf) AS cf, st.n_docs, st.avgdl FROM p, st GROUP BY term, st.n_docs, st.avgdl
 """
+
+
+def title_search_samples(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """One term, prefix, fuzzy, phrase, AND and OR search with the default queries, side by side,
+    all answered from one saved index."""
+    folder = work_dir(spark, "title_search_samples")
+    save_index(title_index(spark, base_dir), folder)
+    index = load_index(spark, folder)
+    searches = {
+        "term": term_search(index, DEFAULT_TERM, k),
+        "prefix": prefix_search(index, DEFAULT_PREFIX, k),
+        "fuzzy": fuzzy_search(index, DEFAULT_FUZZY, 1, k),
+        "phrase": phrase_search(index, DEFAULT_PHRASE, k),
+        "all": all_terms_search(index, DEFAULT_ALL_TERMS, k),
+        "any": any_term_search(index, DEFAULT_ANY_TERMS, k),
+    }
+    named = [hits_view(hits).select(F.lit(name).alias("search"), "*") for name, hits in searches.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
+TITLE_SEARCH_SAMPLES_SQL = " UNION ALL ".join(f"SELECT '{name}' AS search, * FROM ({sql})" for name, sql in (
+    ("term", SEARCH_TITLE_TERM_BM25_SQL),
+    ("prefix", SEARCH_TITLE_PREFIX_SQL),
+    ("fuzzy", SEARCH_TITLE_FUZZY_SQL),
+    ("phrase", SEARCH_TITLE_PHRASE_SQL),
+    ("all", SEARCH_TITLE_ALL_TERMS_SQL),
+    ("any", SEARCH_TITLE_ANY_TERM_SQL),
+))

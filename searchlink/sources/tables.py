@@ -64,6 +64,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back, so that several branches of a plan,
+    and retries after a lost executor, read the table instead of computing it again."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_labels(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     for k, v in labels.items():
         df = df.withColumn(k, F.lit(v).cast("string"))
