@@ -8,12 +8,11 @@ Frequent terms are what make a naive equi-join on ``term`` quadratic: every quer
 term that occurs in a third of the documents would pair with all of them. Candidates are
 therefore generated so that no query enumerates the documents of a term on its own:
 
-* **OR.** A document matching exactly one query term ``t`` scores ``w(t, doc)``; if it is not
-  among the ``k`` best documents of ``t``'s own posting list, ``k`` documents beat it for the
-  query as well (their score is at least their weight for ``t``). So the candidates are the
-  ``k`` best documents of each query term (a two-phase window group limit per term, computed
-  once for all queries) plus the documents holding at least two query terms, found by
-  intersecting posting lists pair by pair starting from the rarer term. The result is exact.
+* **OR.** Take a document that holds exactly the terms ``S`` of a query. If it is not among the
+  ``k`` best documents holding all of ``S``, ranked by their summed weights for ``S``, then ``k``
+  documents beat it for the query as well, as further terms only add to their scores. So the
+  candidates are the ``k`` best documents of every set of a query's terms. Each distinct set is
+  answered once for all queries, starting from its rarest term. The result is exact.
 * **AND.** A one-term query is answered by the same per-term lists; longer queries walk the
   posting list of their rarest term only and verify the other terms by ``(doc, term)``
   lookups.
@@ -26,10 +25,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import stored
 from .index import TextIndex, weighted_postings
 from .topk import by_score, top_k_per_group
 
 BROADCAST_MAX_BYTES = 256 << 20
+#: Queries of more terms have too many term sets to list; their candidates are found pair by pair.
+MOST_SET_TERMS = 8
 
 
 def checked_broadcast(queries: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -56,6 +58,48 @@ def per_term_top(wpost: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(wpost, ["_blk", "term"], by_score("w"), k, "term_rank").drop("term_rank")
 
 
+def query_terms(qdf: DataFrame) -> DataFrame:
+    """``(_blk, qkey, terms)``: the terms of each query that occur at all, rarest first."""
+    listed = qdf.where(F.col("df") > 0).groupBy("_blk", "qkey").agg(F.sort_array(F.collect_list(F.struct("df", "term"))).alias("t"))
+    return listed.select("_blk", "qkey", F.transform("t", lambda x: x["term"]).alias("terms"))
+
+
+def best_per_term_set(wpost: DataFrame, qdf: DataFrame, k: int) -> DataFrame:
+    """``(_blk, qkey, doc)``: the ``k`` best documents of every set of two or more terms of each query.
+
+    Sets that several queries share are looked up once, from the list of their rarest term, and a
+    query receives ``k`` documents per set at most."""
+    short = query_terms(qdf).where(F.size("terms").between(2, MOST_SET_TERMS))
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("terms")).cast("int") - 1)
+    sets = short.select("_blk", "qkey", "terms", F.explode(masks).alias("mask")).select(
+        "_blk", "qkey", F.filter("terms", lambda t, i: F.getbit("mask", i) == 1).alias("set")
+    ).where(F.size("set") >= 2)
+    walked = sets.select("_blk", "set", F.element_at("set", 1).alias("term")).distinct().join(
+        wpost.select("_blk", "term", "doc", F.col("w").alias("first")), ["_blk", "term"]
+    )
+    others = walked.select("_blk", "set", "doc", "first", F.explode(F.slice("set", 2, MOST_SET_TERMS)).alias("term"))
+    held = (
+        others.join(wpost.select("_blk", "doc", "term", "w"), ["_blk", "doc", "term"])
+        .groupBy("_blk", "set", "doc").agg((F.max("first") + F.sum("w")).alias("w"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") == F.size("set") - 1)
+    )
+    lists = top_k_per_group(held, ["_blk", "set"], by_score("w"), k, "set_rank").select("_blk", "set", "doc")
+    return sets.join(lists, ["_blk", "set"]).select("_blk", "qkey", "doc")
+
+
+def pairwise_candidates(wpost: DataFrame, qdf: DataFrame) -> DataFrame:
+    """``(_blk, qkey, doc)``: all documents with two terms of a query too long to list its sets."""
+    terms = query_terms(qdf).where(F.size("terms") > MOST_SET_TERMS)
+    placed = terms.select("_blk", "qkey", "terms", F.posexplode("terms").alias("at", "ta"))
+    pairs = placed.select("_blk", "qkey", "ta", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("tb"))
+    both = (
+        pairs.select("_blk", "ta", "tb").distinct()
+        .join(wpost.select("_blk", F.col("term").alias("ta"), "doc"), ["_blk", "ta"])
+        .join(wpost.select("_blk", F.col("term").alias("tb"), "doc"), ["_blk", "tb", "doc"], "left_semi")
+    )
+    return pairs.join(both, ["_blk", "ta", "tb"]).select("_blk", "qkey", "doc")
+
+
 def match_terms(
     index: TextIndex,
     queries: DataFrame,
@@ -71,7 +115,10 @@ def match_terms(
     matched terms. Queries without a hit produce no rows.
     """
     qt = queries.select("_blk", "qkey", "term").where(F.col("term").isNotNull()).distinct()
-    return match_weighted(query_term_postings(index, qt, model), qt, k, mode, broadcast_queries, single_terms)
+    postings = query_term_postings(index, qt, model)
+    if mode == "any" and not single_terms:
+        postings = stored(postings, "weighted-postings")
+    return match_weighted(postings, qt, k, mode, broadcast_queries, single_terms)
 
 
 def match_weighted(
@@ -106,21 +153,7 @@ def match_weighted(
     single = qt.join(lists, ["_blk", "term"]).select("_blk", "qkey", "doc")
 
     if mode == "any":
-        a = qdf.alias("a")
-        b = qdf.alias("b")
-        pairs = (
-            a.join(b, (F.col("a._blk") == F.col("b._blk")) & (F.col("a.qkey") == F.col("b.qkey"))
-                   & (F.struct(F.col("a.df"), F.col("a.term")) < F.struct(F.col("b.df"), F.col("b.term"))))
-            .where((F.col("a.df") > 0) & (F.col("b.df") > 0))
-            .select(F.col("a._blk").alias("_blk"), F.col("a.qkey").alias("qkey"),
-                    F.col("a.term").alias("ta"), F.col("b.term").alias("tb"))
-        )
-        distinct_pairs = pairs.select("_blk", "ta", "tb").distinct()
-        both = (
-            distinct_pairs.join(wpost.select("_blk", F.col("term").alias("ta"), "doc"), ["_blk", "ta"])
-            .join(wpost.select("_blk", F.col("term").alias("tb"), "doc"), ["_blk", "tb", "doc"], "left_semi")
-        )
-        multi = pairs.join(both, ["_blk", "ta", "tb"]).select("_blk", "qkey", "doc")
+        multi = best_per_term_set(wpost, qdf, k).unionByName(pairwise_candidates(wpost, qdf))
         cands = single.unionByName(multi).distinct()
     else:
         one = qinfo.where((F.col("n_terms") == 1) & (F.col("min_df") > 0)).select("_blk", "qkey")
