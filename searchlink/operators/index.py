@@ -80,14 +80,20 @@ class TextIndex:
             ).drop("_st")
         return df.join(self.stats, "_blk")
 
-    def postings_of(self, wanted: DataFrame) -> DataFrame:
-        """Postings, without positions, of the terms ``wanted(_blk, term)`` only.
+    @property
+    def vocabulary(self) -> DataFrame:
+        """Every distinct ``_blk, term``."""
+        return (self.postings if self.tokens is None else self.tokens).select("_blk", "term").distinct()
+
+    def postings_of(self, wanted: DataFrame, positions: bool = False) -> DataFrame:
+        """Postings of the terms ``wanted(_blk, term)`` only, with ``positions`` on request.
 
         On an index that is still being built, other terms go before tokens are grouped.
         """
         if self.tokens is None:
-            return self.postings.drop("positions").join(wanted, ["_blk", "term"], "left_semi")
-        return group_tokens(self.tokens.join(wanted, ["_blk", "term"], "left_semi"), positions=False)
+            held = self.postings if positions else self.postings.drop("positions")
+            return held.join(wanted, ["_blk", "term"], "left_semi")
+        return group_tokens(self.tokens.join(wanted, ["_blk", "term"], "left_semi"), positions)
 
     def persist(self) -> "TextIndex":
         self.postings.persist()

@@ -133,15 +133,12 @@ def match_weighted(
     if mode not in ("any", "all"):
         raise ValueError(f"mode must be 'any' or 'all', got {mode!r}")
     qt = queries.select("_blk", "qkey", "term").where(F.col("term").isNotNull()).distinct()
+    # Tables with one row per query are no larger than the checked table of query terms.
+    small = F.broadcast if broadcast_queries else (lambda df: df)
     if broadcast_queries:
         qt = checked_broadcast(qt)
-    dfs = wpost.select("_blk", "term", "df").distinct()
-    qdf = qt.join(dfs, ["_blk", "term"], "left").fillna(0, ["df"])
-    qinfo = qdf.groupBy("_blk", "qkey").agg(
-        F.count(F.lit(1)).alias("n_terms"),
-        F.min("df").alias("min_df"),
-        F.min_by("term", F.struct("df", "term")).alias("rarest"),
-    )
+    qdf = qt.join(wpost.select("_blk", "term", "df").distinct(), ["_blk", "term"])
+    sizes = small(qt.groupBy("_blk", "qkey").agg(F.count(F.lit(1)).alias("n_terms")))
 
     if single_terms:
         # One term per query: the term's own top-k list is the answer.
@@ -156,12 +153,11 @@ def match_weighted(
         multi = best_per_term_set(wpost, qdf, k).unionByName(pairwise_candidates(wpost, qdf))
         cands = single.unionByName(multi).distinct()
     else:
-        one = qinfo.where((F.col("n_terms") == 1) & (F.col("min_df") > 0)).select("_blk", "qkey")
+        one = small(sizes.where(F.col("n_terms") == 1).select("_blk", "qkey"))
         single_hits = single.join(one, ["_blk", "qkey"], "left_semi")
-        many = qinfo.where((F.col("n_terms") > 1) & (F.col("min_df") > 0)).select(
-            "_blk", "qkey", F.col("rarest").alias("term")
-        )
-        walked = many.join(wpost.select("_blk", "term", "doc"), ["_blk", "term"]).select("_blk", "qkey", "doc")
+        found = qdf.groupBy("_blk", "qkey").agg(F.count(F.lit(1)).alias("n_found"), F.min_by("term", F.struct("df", "term")).alias("term"))
+        many = found.join(sizes, ["_blk", "qkey"]).where((F.col("n_terms") > 1) & (F.col("n_found") == F.col("n_terms")))
+        walked = small(many.select("_blk", "qkey", "term")).join(wpost.select("_blk", "term", "doc"), ["_blk", "term"]).select("_blk", "qkey", "doc")
         cands = single_hits.unionByName(walked)
 
     scored = (
@@ -171,7 +167,5 @@ def match_weighted(
         .agg(F.sum("w").alias("score"), F.count(F.lit(1)).alias("n_matched"))
     )
     if mode == "all":
-        scored = scored.join(qinfo.select("_blk", "qkey", "n_terms"), ["_blk", "qkey"]).where(
-            F.col("n_matched") == F.col("n_terms")
-        )
+        scored = scored.join(sizes, ["_blk", "qkey"]).where(F.col("n_matched") == F.col("n_terms"))
     return top_k_per_group(scored, ["_blk", "qkey"], by_score(), k).select("_blk", "qkey", "doc", "score", "rank")

@@ -94,12 +94,11 @@ def prefix_batch(index: TextIndex, requests: DataFrame, k: int) -> DataFrame:
     candidates, however frequent it is.
     """
     q = requests.select("qkey", F.lower("text").alias("prefix")).where(F.length("prefix") > 0)
-    vocab = index.postings.select("term").distinct()
-    expanded = vocab.select("term", F.explode(_prefixes(F.col("term"))).alias("prefix"))
-    matched = q.join(expanded, "prefix").select("qkey", "term")
-    post = index.postings.select("term", "doc").join(matched.select("term").distinct(), "term", "left_semi")
-    lowest = top_k_per_group(post, ["term"], [F.col("doc").asc()], k, "term_rank").select("term", "doc")
-    hits = matched.join(lowest, "term").select("qkey", "doc").distinct().withColumn("score", F.lit(1.0))
+    expanded = index.vocabulary.select("_blk", "term", F.explode(_prefixes(F.col("term"))).alias("prefix"))
+    matched = q.join(expanded, "prefix").select("qkey", "_blk", "term")
+    post = index.postings_of(matched.select("_blk", "term").distinct()).select("_blk", "term", "doc")
+    lowest = top_k_per_group(post, ["_blk", "term"], [F.col("doc").asc()], k, "term_rank").select("_blk", "term", "doc")
+    hits = matched.join(lowest, ["_blk", "term"]).select("qkey", "doc").distinct().withColumn("score", F.lit(1.0))
     return top_k_per_group(hits, ["qkey"], [F.col("doc").asc()], k).select(*RESULT_COLS)
 
 
@@ -141,12 +140,13 @@ def fuzzy_batch(index: TextIndex, requests: DataFrame, k: int, max_edits: int =
     Requests and vocabulary meet through their deletion variants (two strings within ``d``
     edits share a string reachable by at most ``d`` deletions from each), and every pair is
     verified with ``levenshtein``. A document scores the maximum over its matched terms of
-    ``bm25 * (1 - distance / max(len(query), len(term)))``.
+    ``bm25 * (1 - distance / max(len(query), len(term)))``. As that is a maximum, a document outside
+    the ``k`` best of its best term is beaten by ``k`` others, so every term sends ``k`` documents at
+    most to a request, however frequent it is.
     """
     q = requests.select("qkey", F.lower("text").alias("q")).where(F.length("q") > 0)
     qv = q.select("qkey", "q", F.explode(deletion_variants(F.col("q"), max_edits)).alias("v"))
-    vocab = index.postings.select("_blk", "term").distinct()
-    vv = vocab.select("_blk", "term", F.explode(deletion_variants(F.col("term"), max_edits)).alias("v"))
+    vv = index.vocabulary.select("_blk", "term", F.explode(deletion_variants(F.col("term"), max_edits)).alias("v"))
     pairs = (
         qv.join(vv, "v")
         .select("_blk", "qkey", "q", "term")
@@ -155,15 +155,12 @@ def fuzzy_batch(index: TextIndex, requests: DataFrame, k: int, max_edits: int =
         .where(F.col("dist") >= 0)
         .withColumn("sim", F.lit(1.0) - F.col("dist") / F.greatest(F.length("q"), F.length("term")))
     )
-    wanted = pairs.select("_blk", "term").distinct()
-    rel = index.postings.drop("positions").join(wanted, ["_blk", "term"], "left_semi")
+    rel = index.postings_of(pairs.select("_blk", "term").distinct())
     dfs = rel.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
     wpost = weighted_postings(index, rel, dfs).select("_blk", "term", "doc", "w")
-    hits = (
-        pairs.join(wpost, ["_blk", "term"])
-        .groupBy("qkey", "doc")
-        .agg(F.max(F.col("w") * F.col("sim")).alias("score"))
-    )
+    scored = pairs.select("_blk", "term", "sim").distinct().join(wpost, ["_blk", "term"]).withColumn("score", F.col("w") * F.col("sim"))
+    best = top_k_per_group(scored, ["_blk", "term", "sim"], by_score(), k, "term_rank").select("_blk", "term", "sim", "doc", "score")
+    hits = pairs.join(best, ["_blk", "term", "sim"]).groupBy("qkey", "doc").agg(F.max("score").alias("score"))
     return top_k_per_group(hits, ["qkey"], by_score(), k).select(*RESULT_COLS)
 
 
@@ -195,7 +192,7 @@ def phrase_batch(
     """
     slots = phrase_slots(requests, pattern, stop_words)
     wanted = slots.select(F.lit("").alias("_blk"), "term").distinct()
-    rel = index.postings.join(wanted, ["_blk", "term"], "left_semi")
+    rel = index.postings_of(wanted, positions=True)
     dfs = rel.groupBy("term").agg(F.sum("n").alias("df"))
     sdf = slots.join(dfs, "term", "left").fillna(0, ["df"])
     qinfo = sdf.groupBy("qkey").agg(

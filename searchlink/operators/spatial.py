@@ -163,7 +163,7 @@ def nearest_k(
             break
         # 2e-6 km keeps rounded distances of points outside the radius strictly larger.
         inside = pairs.where(F.col("distance_km") <= F.lit(r - 2e-6)).groupBy("left_id").count()
-        settled = inside.where(F.col("count") >= k).select("left_id").persist()
+        settled = inside.where(F.col("count") >= k).select("left_id").checkpoint()
         done.append(nearest_within(pairs.join(settled, "left_id", "left_semi"), k))
         pending = pending.join(settled.withColumnRenamed("left_id", "_l"), "_l", "left_anti").checkpoint()
     out = done[0]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import geohash, parse_coordinate, quad_cell, valid_lat_lon
 from ..functions.text import link_terms
-from ..operators.graph import connected_components
+from ..operators.clusters import nearby_components
 from ..operators.spatial import nearest_k, nearest_within, radius_pairs
 from ..operators.topk import top_k
-from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, checkpoint_dir, read_runs, read_table, work_dir
+from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, checkpoint_dir, read_runs, read_table, stored, work_dir
 
 RADIUS_KM = 3.0
 RUN_DAY = "2016-12-01"
@@ -160,20 +160,17 @@ FROM p LEFT JOIN n ON n.left_id = p.city_id LEFT JOIN p q ON q.city_id = n.right
 def city_density_clusters(spark: SparkSession, base_dir: str, radius_km: float = RADIUS_KM, min_points: int = 5) -> DataFrame:
     """Density-based clusters: cores have at least ``min_points`` neighbours within the
     radius (themselves included); cores within the radius of each other are connected;
-    border points join their nearest core's cluster; the rest is noise."""
-    pts = city_points(spark, base_dir).select("city_id")
-    pairs = city_pairs(spark, base_dir, radius_km).persist()
-    counts = pairs.groupBy(F.col("left_id").alias("city_id")).agg(F.count(F.lit(1)).alias("n_nb"))
-    cores = counts.where(F.col("n_nb") >= min_points).select("city_id").persist()
-    core_ids = cores.select(F.col("city_id").alias("id"))
-    core_edges = (
-        pairs.join(cores.select(F.col("city_id").alias("left_id")), "left_id", "left_semi")
-        .join(cores.select(F.col("city_id").alias("right_id")), "right_id", "left_semi")
-        .select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
-    )
-    comp = connected_components(core_ids, core_edges).select(F.col("id").alias("city_id"), F.col("component").alias("cluster_id"))
+    border points join their nearest core's cluster; the rest is noise.
+
+    The ``min_points`` nearest neighbours tell whether a city is a core, and for any other city
+    they are all the neighbours it has."""
+    pts = city_points(spark, base_dir).select("city_id", "lat", "lon")
+    near = stored(nearest_k(pts, pts, radius_km, min_points, "city_id", "city_id"), "city-neighbours")
+    crowded = near.groupBy(F.col("left_id").alias("city_id")).agg(F.count(F.lit(1)).alias("n_nb")).where(F.col("n_nb") >= min_points)
+    cores = stored(pts.join(crowded, "city_id", "left_semi").withColumnRenamed("city_id", "id"), "city-cores")
+    comp = nearby_components(cores.select("id"), cores, radius_km).toDF("city_id", "cluster_id")
     border = (
-        pairs.join(cores.select(F.col("city_id").alias("left_id")), "left_id", "left_anti")
+        near.join(cores.select(F.col("id").alias("left_id")), "left_id", "left_anti")
         .join(comp.select(F.col("city_id").alias("right_id"), "cluster_id"), "right_id")
         .groupBy(F.col("left_id").alias("city_id"))
         .agg(F.min_by("cluster_id", F.struct("distance_km", "cluster_id")).alias("cluster_id"))
@@ -280,22 +277,14 @@ WHERE g.featureclass = 'P' AND g.asciiname IS NOT NULL AND p.city IS NOT NULL
 
 def place_duplicate_clusters(spark: SparkSession, base_dir: str, radius_km: float = 5.0) -> DataFrame:
     """Duplicate clusters of places: connected components of same-class places within
-    ``radius_km`` that share a long name word. Candidate pairs come from the spatial grid
-    blocked on feature class; the shared word is checked on each nearby pair."""
+    ``radius_km`` that share a long name word. Every place is listed under each of its words, and
+    only places of one class and word meet."""
     pl = place_points(spark, base_dir).where(F.col("name").isNotNull() & F.col("featureclass").isNotNull()).select(
-        "geonameid", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "featureclass",
+        F.col("geonameid").alias("id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "featureclass",
         F.array_distinct(link_terms("name", lower=True)).alias("terms"),
     )
-    pairs = radius_pairs(pl, pl, radius_km, "geonameid", "geonameid", extra_key=("featureclass",))
-    t = pl.select("geonameid", "terms")
-    edges = (
-        pairs.where(F.col("left_id") < F.col("right_id"))
-        .join(t.select(F.col("geonameid").alias("left_id"), F.col("terms").alias("lt")), "left_id")
-        .join(t.select(F.col("geonameid").alias("right_id"), F.col("terms").alias("rt")), "right_id")
-        .where(F.arrays_overlap("lt", "rt"))
-        .select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
-    )
-    comp = connected_components(pl.select(F.col("geonameid").alias("id")), edges)
+    listed = pl.select("id", "lat", "lon", "featureclass", F.explode("terms").alias("term"))
+    comp = nearby_components(pl.select("id"), listed, radius_km, ("featureclass", "term"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("geonameid"), F.col("component").alias("cluster_id"), "cluster_size"

@@ -44,3 +44,24 @@ def test_a_frequent_pair_sends_few_documents_to_each_query(spark):
     postings, df = weighted(spark, rows)
     asked = spark.createDataFrame([("", q, t, df[t]) for q in range(50) for t in ("t00", "t01")], "_blk string, qkey long, term string, df long")
     assert best_per_term_set(postings, asked, 3).count() == 50 * 3
+
+
+def test_only_the_documents_are_shuffled_with_broadcast_queries(spark):
+    """Without automatic broadcasts, the one sort-merge join left is between two sides of documents."""
+    postings, _ = weighted(spark, made_up_postings(random.Random(2), 60, 8))
+    asked = {0: ["t00", "t01"], 1: ["t02"], 2: ["t03", "absent"]}
+    queries = spark.createDataFrame([("", q, t) for q, ts in asked.items() for t in ts], "_blk string, qkey long, term string")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        sent = match_weighted(postings, queries, 3, "all", broadcast_queries=True)
+        plan = sent._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") >= 6
+        rows = sorted(sent.collect())
+        assert rows == sorted(match_weighted(postings, queries, 3, "all").collect())
+        assert {r.qkey for r in rows} == {0, 1}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -106,3 +106,13 @@ def test_batch_equals_single(spark, index):
     assert fb == {1, 2, 3, 4}
     ph = spark.createDataFrame([(9, "red fox")], "qkey long, text string")
     assert sorted(r.doc for r in phrase_batch(index, ph, 10).collect()) == [1, 2]
+
+
+def test_fuzzy_keeps_the_best_documents_of_frequent_terms(spark):
+    """Short result lists are the beginnings of long ones, though each term sends few documents."""
+    rows = [(i, ("lake", "lane", "bake", "lakes")[i % 4] + " shore" * (i % 7)) for i in range(90)]
+    index = build_index(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").persist()
+    every = hits(fuzzy_search(index, "lake", 2, 100))
+    assert len(every) == 90
+    assert hits(fuzzy_search(index, "lake", 2, 5)) == every[:5]
+    assert hits(fuzzy_search(index, "lake", 2, 30)) == every[:30]
