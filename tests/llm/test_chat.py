@@ -1,4 +1,4 @@
-from searchlink.llm.chat import rotate_perspectives
+from searchlink.llm.chat import render, rotate_perspectives
 
 TURNS = "conv_id long, turn int, role string, text string"
 # A made-up conversation of three speakers under a system prompt.
@@ -22,6 +22,19 @@ def test_long_dialogues_come_in_parts(spark):
     assert sorted((r.part, r.speaker, r.n_turns) for r in out) == [(p, s, n) for p, n in ((0, 64), (1, 64), (2, 22)) for s in "ab"]
 
 
+def test_the_parts_of_every_speaker_give_the_whole_dialogue(spark):
+    # A made-up conversation: ann is silent between her first and last turn, cy speaks only once.
+    talk = [(0, "system", "Be kind."), (1, "ann", "Hi"), *((i, "bob", f"t{i}") for i in range(2, 200)), (200, "ann", "Bye"), (201, "cy", "Me too")]
+    out = rotate_perspectives(spark.createDataFrame([(7, *t) for t in talk], TURNS), part_turns=64).collect()
+    assert sorted((r.speaker, r.part) for r in out) == [(s, p) for s in ("ann", "bob", "cy") for p in range(4)]
+    turns = [{"role": role, "text": text} for _, role, text in talk]
+    for speaker in ("ann", "bob", "cy"):
+        parts = sorted((r for r in out if r.speaker == speaker), key=lambda r: r.part)
+        text, mask = render(turns, speaker)
+        assert "".join(r.text for r in parts) == text
+        assert [r.text[m.start : m.end] for r in parts for m in r.mask] == [text[m["start"] : m["end"]] for m in mask]
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(None, 0, "a", "x"), (2, None, None, "y"), (3, 0, "system", "only")]
     out = rotate_perspectives(spark.createDataFrame(rows, TURNS)).collect()
