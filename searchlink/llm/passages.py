@@ -5,8 +5,8 @@ global aggregation that finds the document which has each span first (the smalle
 goes when a span that covers it was first seen elsewhere, or earlier in the same document. So one
 copy of each passage stays whole, wherever its other copies stand.
 
-A very long sentence counts as several, cut after a fixed number of words from its start, so that
-a passage of one or two long sentences has spans of its own as well.
+A long sentence counts as several, cut where its words say so and not at a distance from its start.
+All copies of a passage are therefore cut alike, also where it begins or ends within a sentence.
 """
 
 from __future__ import annotations
@@ -29,15 +29,30 @@ MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779
 
 
 def sentence_bounds(words: list[str], longest: int) -> np.ndarray:
-    """Start of every sentence in ``words``, and the end of the last."""
+    """Start of every sentence in ``words``, and the end of the last.
+
+    Sentences of ``longest`` words or more are cut: of any ``longest`` words in a row, after the one whose hash
+    with the word before it is the smallest. So no piece is longer, and equal runs of words have equal cuts.
+    """
     ends = np.array([i for i, w in enumerate(words, 1) if w[-1] in SENTENCE_END], np.int64)
     if not len(ends) or ends[-1] != len(words):
         ends = np.append(ends, len(words))
     starts = np.concatenate(([0], ends[:-1]))
-    pieces = (ends - starts + longest - 1) // longest
-    first = np.cumsum(pieces) - pieces
-    cuts = np.repeat(starts, pieces) + longest * (np.arange(pieces.sum()) - np.repeat(first, pieces))
-    return np.append(cuts, len(words))
+    if (ends - starts).max() < longest:
+        return np.append(starts, len(words))
+    each = np.array([xxhash.xxh32_intdigest(w.rstrip()) for w in words], np.uint64)
+    before = np.concatenate((each[:1], each[:-1]))
+    before[starts] = 0
+    mixed = (each * MULTIPLIERS[0]) ^ (before * MULTIPLIERS[1])
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * MULTIPLIERS[2]
+    # The low half holds the distance to the end of the text: it settles ties and tells the word's place.
+    low = np.uint64(0xFFFFFFFF)
+    ranked = (mixed & ~low) | np.arange(len(words), 0, -1).astype(np.uint64)
+    least = np.lib.stride_tricks.sliding_window_view(ranked, longest).min(axis=1)
+    sentence = np.repeat(np.arange(len(ends)), ends - starts)
+    within = sentence[: len(least)] == sentence[longest - 1 :]
+    cuts = len(words) + 1 - (least[within] & low).astype(np.int64)
+    return np.unique(np.concatenate((starts, ends, cuts)))
 
 
 def span_hashes(text: str, run: int, longest: int) -> np.ndarray:
