@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table, work_dir
-from . import bpe, chat, mixing, passages, quality, simhash, toxicity, url_rules, vectors, warc
+from . import bpe, chat, mixing, passages, quality, simhash, token_counts as counting, toxicity, url_rules, vectors, warc
 
 #: Documents that score as much or more count as toxic.
 TOXIC = 0.7
@@ -36,6 +36,16 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def token_counts(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None, limit: int = 512) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of ``limit`` tokens.
+
+    ``tokenizer_path`` is a tokenizer's JSON file; by default the 50k byte-level one in ``$TOKENIZER_DIR``.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = counting.count_tokens(read_table(spark, base_dir, "documents"), path, "doc_id")
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents").select("doc_id", "text"))
