@@ -43,8 +43,9 @@ def word_blocks(words: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     first_half = F.char_length(F.regexp_replace("word", "[^a-mà-ì]", ""))
     placed = words.withColumns({"length": F.char_length("word"), "half": first_half})
     cells = placed.groupBy("length", "half").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
-    part = F.pmod(F.xxhash64("word"), F.col("parts"))
-    blocks = placed.join(cells, ["length", "half"]).groupBy("length", "half", part.alias("part")).agg(F.collect_list(F.struct("word", "n")).alias("words"))
+    parted = placed.join(cells, ["length", "half"]).withColumn("part", F.pmod(F.xxhash64("word"), F.col("parts")))
+    # Dealt by all three keys, so that a crowded cell doesn't stay in the task that joined it.
+    blocks = parted.repartition("length", "half", "part").groupBy("length", "half", "part").agg(F.collect_list(F.struct("word", "n")).alias("words"))
     return staged(blocks, "word-blocks"), cells
 
 
