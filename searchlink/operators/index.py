@@ -24,9 +24,9 @@ aggregated by ``(doc, term)``. When the input is already hash-partitioned by the
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scoring import bm25, tfidf
@@ -50,16 +50,19 @@ class TextIndex:
     blocked: bool = False
     #: The analysed tokens that ``postings`` group, until those are saved or persisted.
     tokens: DataFrame | None = None
+    #: Statistics stored with a saved index; where absent they are counted.
+    stored_terms: DataFrame | None = None
+    stored_stats: DataFrame | None = None
 
     @property
     def terms(self) -> DataFrame:
-        return self.postings.groupBy("_blk", "term").agg(
+        return self.stored_terms or self.postings.groupBy("_blk", "term").agg(
             F.sum("n").cast("long").alias("df"), F.sum(F.col("tf") * F.col("n")).cast("long").alias("cf")
         )
 
     @property
     def stats(self) -> DataFrame:
-        return self.docs.groupBy("_blk").agg(
+        return self.stored_stats or self.docs.groupBy("_blk").agg(
             F.sum("n").cast("long").alias("n_docs"),
             (F.sum(F.col("dl") * F.col("n")) / F.sum("n")).alias("avgdl"),
         )
@@ -72,9 +75,8 @@ class TextIndex:
         broadcasts when the per-block table is small.
         """
         if not self.blocked:
-            both = self.docs.select(
-                F.struct(F.sum("n").cast("long").alias("n_docs"), (F.sum(F.col("dl") * F.col("n")) / F.sum("n")).alias("avgdl"))
-            ).scalar()
+            counted = self.docs.select(F.sum("n").cast("long").alias("n_docs"), (F.sum(F.col("dl") * F.col("n")) / F.sum("n")).alias("avgdl"))
+            both = (self.stored_stats or counted).select(F.struct("n_docs", "avgdl")).scalar()
             return df.withColumn("_st", both).withColumn("n_docs", F.col("_st.n_docs")).withColumn(
                 "avgdl", F.col("_st.avgdl")
             ).drop("_st")
@@ -83,6 +85,8 @@ class TextIndex:
     @property
     def vocabulary(self) -> DataFrame:
         """Every distinct ``_blk, term``."""
+        if self.stored_terms:
+            return self.stored_terms.select("_blk", "term")
         return (self.postings if self.tokens is None else self.tokens).select("_blk", "term").distinct()
 
     def postings_of(self, wanted: DataFrame, positions: bool = False) -> DataFrame:
@@ -95,6 +99,19 @@ class TextIndex:
             return held.join(wanted, ["_blk", "term"], "left_semi")
         return group_tokens(self.tokens.join(wanted, ["_blk", "term"], "left_semi"), positions)
 
+    def document_frequencies(self, postings: DataFrame) -> DataFrame:
+        """``_blk, term, df`` for the terms of ``postings``, which holds all postings of these terms."""
+        return self.stored_terms or postings.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
+
+    def restricted(self, condition: Column) -> "TextIndex":
+        """The postings of those terms only that meet ``condition`` on the column ``term``.
+
+        Statistics of the collection still cover every document. A condition on literals reaches the
+        scan of a saved index, which then skips all row groups without such terms.
+        """
+        keep = lambda df: df and df.where(condition)
+        return replace(self, postings=keep(self.postings), tokens=keep(self.tokens), stored_terms=keep(self.stored_terms))
+
     def persist(self) -> "TextIndex":
         self.postings.persist()
         self.docs.persist()
@@ -185,7 +202,7 @@ def save_index(index: TextIndex, path: str) -> None:
     kept.docs.unpersist()
 
 
-def load_index(spark, path: str, blocked: bool = False) -> TextIndex:
-    return TextIndex(
-        spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/docs"), blocked=blocked
-    )
+def load_index(spark: SparkSession, path: str, blocked: bool = False) -> TextIndex:
+    """The index saved under ``path``, with its stored statistics."""
+    postings, docs, terms, stats = (spark.read.parquet(f"{path}/{name}") for name in ("postings", "docs", "terms", "stats"))
+    return TextIndex(postings, docs, blocked, stored_terms=terms, stored_stats=stats)

@@ -49,8 +49,7 @@ def query_term_postings(index: TextIndex, qterms: DataFrame, model: str = "bm25"
     """Weighted postings ``(_blk, doc, term, df, w)`` of the terms used by the queries."""
     wanted = qterms.select("_blk", "term").distinct()
     rel = index.postings_of(wanted)
-    df = rel.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
-    return weighted_postings(index, rel, df, model).select("_blk", "doc", "term", "df", "w")
+    return weighted_postings(index, rel, index.document_frequencies(rel), model).select("_blk", "doc", "term", "df", "w")
 
 
 def per_term_top(wpost: DataFrame, k: int) -> DataFrame:

@@ -29,6 +29,12 @@ def _requests(spark: SparkSession, text: str) -> DataFrame:
     return spark.createDataFrame([(0, text)], "qkey long, text string")
 
 
+def analysed_words(spark: SparkSession, text: str, pattern: str = ASCII_TOKEN, stop_words=ENGLISH_STOP_WORDS) -> list[str]:
+    """The terms of one text, as :func:`positioned_terms` finds them. A constant query needs no job."""
+    row = spark.sql("SELECT :text AS text", args={"text": text}).select(positioned_terms("text", pattern, stop_words)["term"].alias("terms"))
+    return row.first().terms
+
+
 def _single(hits: DataFrame) -> DataFrame:
     return hits.select("rank", "doc", "score").orderBy("rank")
 
@@ -44,7 +50,8 @@ def term_batch(index: TextIndex, requests: DataFrame, k: int, model: str = "bm25
 
 def term_search(index: TextIndex, term: str, k: int = 10, model: str = "bm25") -> DataFrame:
     check_k(k)
-    return _single(term_batch(index, _requests(index.postings.sparkSession, term), k, model))
+    held = index.restricted(F.col("term") == F.lower(F.lit(term)))
+    return _single(term_batch(held, _requests(index.postings.sparkSession, term), k, model))
 
 
 # ---------------------------------------------------------------- Boolean
@@ -67,14 +74,19 @@ def boolean_batch(
     return match_terms(index, qt, k, mode).select(*RESULT_COLS)
 
 
-def all_terms_search(index: TextIndex, words: Iterable[str], k: int = 10) -> DataFrame:
+def _words_search(index: TextIndex, words: Iterable[str], k: int, mode: str) -> DataFrame:
     check_k(k)
-    return _single(boolean_batch(index, _requests(index.postings.sparkSession, " ".join(words)), k, "all"))
+    spark, text = index.postings.sparkSession, " ".join(words)
+    held = index.restricted(F.col("term").isin(analysed_words(spark, text)))
+    return _single(boolean_batch(held, _requests(spark, text), k, mode))
+
+
+def all_terms_search(index: TextIndex, words: Iterable[str], k: int = 10) -> DataFrame:
+    return _words_search(index, words, k, "all")
 
 
 def any_term_search(index: TextIndex, words: Iterable[str], k: int = 10) -> DataFrame:
-    check_k(k)
-    return _single(boolean_batch(index, _requests(index.postings.sparkSession, " ".join(words)), k, "any"))
+    return _words_search(index, words, k, "any")
 
 
 # ---------------------------------------------------------------- prefix
@@ -104,7 +116,8 @@ def prefix_batch(index: TextIndex, requests: DataFrame, k: int) -> DataFrame:
 
 def prefix_search(index: TextIndex, prefix: str, k: int = 10) -> DataFrame:
     check_k(k)
-    return _single(prefix_batch(index, _requests(index.postings.sparkSession, prefix), k))
+    held = index.restricted(F.col("term").startswith(F.lower(F.lit(prefix))))
+    return _single(prefix_batch(held, _requests(index.postings.sparkSession, prefix), k))
 
 
 # ---------------------------------------------------------------- fuzzy
@@ -156,8 +169,7 @@ def fuzzy_batch(index: TextIndex, requests: DataFrame, k: int, max_edits: int =
         .withColumn("sim", F.lit(1.0) - F.col("dist") / F.greatest(F.length("q"), F.length("term")))
     )
     rel = index.postings_of(pairs.select("_blk", "term").distinct())
-    dfs = rel.groupBy("_blk", "term").agg(F.sum("n").alias("df"))
-    wpost = weighted_postings(index, rel, dfs).select("_blk", "term", "doc", "w")
+    wpost = weighted_postings(index, rel, index.document_frequencies(rel)).select("_blk", "term", "doc", "w")
     scored = pairs.select("_blk", "term", "sim").distinct().join(wpost, ["_blk", "term"]).withColumn("score", F.col("w") * F.col("sim"))
     best = top_k_per_group(scored, ["_blk", "term", "sim"], by_score(), k, "term_rank").select("_blk", "term", "sim", "doc", "score")
     hits = pairs.join(best, ["_blk", "term", "sim"]).groupBy("qkey", "doc").agg(F.max("score").alias("score"))
@@ -166,7 +178,8 @@ def fuzzy_batch(index: TextIndex, requests: DataFrame, k: int, max_edits: int =
 
 def fuzzy_search(index: TextIndex, text: str, max_edits: int = 1, k: int = 10) -> DataFrame:
     check_k(k)
-    return _single(fuzzy_batch(index, _requests(index.postings.sparkSession, text), k, max_edits))
+    held = index.restricted(F.levenshtein(F.col("term"), F.lower(F.lit(text)), max_edits) >= 0)
+    return _single(fuzzy_batch(held, _requests(index.postings.sparkSession, text), k, max_edits))
 
 
 # ---------------------------------------------------------------- phrase
@@ -193,7 +206,7 @@ def phrase_batch(
     slots = phrase_slots(requests, pattern, stop_words)
     wanted = slots.select(F.lit("").alias("_blk"), "term").distinct()
     rel = index.postings_of(wanted, positions=True)
-    dfs = rel.groupBy("term").agg(F.sum("n").alias("df"))
+    dfs = index.document_frequencies(rel).select("term", "df")
     sdf = slots.join(dfs, "term", "left").fillna(0, ["df"])
     qinfo = sdf.groupBy("qkey").agg(
         F.count(F.lit(1)).alias("n_slots"),
@@ -236,7 +249,9 @@ def phrase_batch(
 
 def phrase_search(index: TextIndex, phrase: str, k: int = 10) -> DataFrame:
     check_k(k)
-    return _single(phrase_batch(index, _requests(index.postings.sparkSession, phrase), k))
+    spark = index.postings.sparkSession
+    held = index.restricted(F.col("term").isin(analysed_words(spark, phrase)))
+    return _single(phrase_batch(held, _requests(spark, phrase), k))
 
 
 # ---------------------------------------------------------------- match all
