@@ -12,7 +12,9 @@ therefore generated so that no query enumerates the documents of a term on its o
   ``k`` best documents holding all of ``S``, ranked by their summed weights for ``S``, then ``k``
   documents beat it for the query as well, as further terms only add to their scores. So the
   candidates are the ``k`` best documents of every set of a query's terms. Each distinct set is
-  answered once for all queries, starting from its rarest term. The result is exact.
+  answered once for all queries, starting from its rarest term. The result is exact. Queries of
+  many terms have too many sets; there, bounds on the scores tell which documents can't be among
+  the best, which is exact as well.
 * **AND.** A one-term query is answered by the same per-term lists; longer queries walk the
   posting list of their rarest term only and verify the other terms by ``(doc, term)``
   lookups.
@@ -22,7 +24,7 @@ Candidates are then scored exactly by an equi-join on ``(_blk, doc, term)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import stored
@@ -30,8 +32,14 @@ from .index import TextIndex, weighted_postings
 from .topk import by_score, top_k_per_group
 
 BROADCAST_MAX_BYTES = 256 << 20
-#: Queries of more terms have too many term sets to list; their candidates are found pair by pair.
+#: Queries of more terms have too many term sets to list; their candidates are found by score bounds.
 MOST_SET_TERMS = 8
+#: How many times ``k`` documents of each term are looked at first for a score to reach.
+SCOUTS = 10
+#: Steps between zero and a term's largest weight.
+STEPS = 16
+#: Scores this close may be equal once they are rounded.
+ROUNDING = 2e-6
 
 
 def checked_broadcast(queries: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -86,17 +94,33 @@ def best_per_term_set(wpost: DataFrame, qdf: DataFrame, k: int) -> DataFrame:
     return sets.join(lists, ["_blk", "set"]).select("_blk", "qkey", "doc")
 
 
-def pairwise_candidates(wpost: DataFrame, qdf: DataFrame) -> DataFrame:
-    """``(_blk, qkey, doc)``: all documents with two terms of a query too long to list its sets."""
-    terms = query_terms(qdf).where(F.size("terms") > MOST_SET_TERMS)
-    placed = terms.select("_blk", "qkey", "terms", F.posexplode("terms").alias("at", "ta"))
-    pairs = placed.select("_blk", "qkey", "ta", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("tb"))
-    both = (
-        pairs.select("_blk", "ta", "tb").distinct()
-        .join(wpost.select("_blk", F.col("term").alias("ta"), "doc"), ["_blk", "ta"])
-        .join(wpost.select("_blk", F.col("term").alias("tb"), "doc"), ["_blk", "tb", "doc"], "left_semi")
-    )
-    return pairs.join(both, ["_blk", "ta", "tb"]).select("_blk", "qkey", "doc")
+def candidates_by_bound(wpost: DataFrame, qdf: DataFrame, k: int) -> DataFrame:
+    """``(_blk, qkey, doc)``: every document that can be among the ``k`` best of a query with many terms.
+
+    The best documents of each term alone are summed up per query. That gives ``k`` documents a score
+    that they reach at least, which others have to reach as well. A document's score can't exceed
+    the weight of its rarest query term plus the largest weights of all more frequent ones. So a term
+    introduces only documents whose weight fills the gap between the score to reach and what more
+    frequent terms can add. Frequent terms hardly introduce any; they only add to scores.
+    """
+    listed = query_terms(qdf).where(F.size("terms") > MOST_SET_TERMS).select("_blk", "qkey", F.posexplode("terms").alias("at", "term"))
+    largest = wpost.groupBy("_blk", "term").agg(F.max("w").alias("largest"))
+    more_frequent = Window.partitionBy("_blk", "qkey").orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    terms = listed.join(largest, ["_blk", "term"]).withColumn("others", F.coalesce(F.sum("largest").over(more_frequent), F.lit(0.0)))
+    terms = stored(terms, "bounded-terms")
+
+    heads = per_term_top(wpost, SCOUTS * k).select("_blk", "term", "doc", "w")
+    scouted = terms.join(heads, ["_blk", "term"]).groupBy("_blk", "qkey", "doc").agg(F.sum("w").alias("w"))
+    best = top_k_per_group(scouted, ["_blk", "qkey"], by_score("w"), k).where(F.col("rank") == k)
+    to_reach = best.select("_blk", "qkey", (F.col("w") - ROUNDING).alias("to_reach"))
+
+    # Weights are dealt to equal steps up to the term's largest, so that a query meets only postings of the steps it needs.
+    step = lambda w: F.greatest(F.floor(w / F.col("largest") * STEPS), F.lit(0)).cast("int")
+    gap = F.coalesce("to_reach", F.lit(0.0)) - F.col("others")
+    needed = terms.join(to_reach, ["_blk", "qkey"], "left").withColumn("gap", gap).where(F.col("gap") <= F.col("largest"))
+    needed = needed.select("_blk", "qkey", "term", "gap", F.explode(F.sequence(step(F.col("gap")), F.lit(STEPS))).alias("step"))
+    steps = wpost.join(largest, ["_blk", "term"]).select("_blk", "term", "doc", "w", step(F.col("w")).alias("step"))
+    return needed.join(steps, ["_blk", "term", "step"]).where(F.col("w") >= F.col("gap")).select("_blk", "qkey", "doc").distinct()
 
 
 def match_terms(
@@ -149,7 +173,7 @@ def match_weighted(
     single = qt.join(lists, ["_blk", "term"]).select("_blk", "qkey", "doc")
 
     if mode == "any":
-        multi = best_per_term_set(wpost, qdf, k).unionByName(pairwise_candidates(wpost, qdf))
+        multi = best_per_term_set(wpost, qdf, k).unionByName(candidates_by_bound(wpost, qdf, k))
         cands = single.unionByName(multi).distinct()
     else:
         one = small(sizes.where(F.col("n_terms") == 1).select("_blk", "qkey"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import geohash, parse_coordinate, quad_cell, valid_lat_lon
 from ..functions.text import link_terms
+from ..operators.cells import density_cells, in_box, load_cells, save_cells
 from ..operators.clusters import nearby_components
 from ..operators.spatial import nearest_k, nearest_within, radius_pairs
 from ..operators.topk import top_k
@@ -73,6 +74,43 @@ def city_geohash_counts(spark: SparkSession, base_dir: str, precision: int = 5)
     return per.groupBy("precision", "prefix").agg(F.count(F.lit(1)).alias("n_points"))
 
 
+CELL_COLUMNS = "city_id long, lon double, lat double, city string, country string, n_points long"
+
+
+def city_cells(spark: SparkSession, base_dir: str, most_points: int, out_dir: str | None) -> DataFrame:
+    """The stored table of cities, partitioned by cells of ``most_points`` cities at most."""
+    path = f"{out_dir or work_dir(spark, 'city_cells')}/cities"
+    save_cells(density_cells(city_points(spark, base_dir), most_points), path)
+    return load_cells(spark, path, CELL_COLUMNS)
+
+
+def city_storage_cells(spark: SparkSession, base_dir: str, most_points: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Store the cities partitioned by cells that fit their density; the cell of every city and its size."""
+    return city_cells(spark, base_dir, most_points, out_dir).select("city_id", "cell", "n_points")
+
+
+CITY_STORAGE_CELLS_SQL = rf"""
+WITH p AS ({CITY_POINTS_SQL}),
+i AS (SELECT city_id, least(CAST(floor((lon + 180) / 360 * 268435456) AS BIGINT), 268435455) AS x,
+             least(CAST(floor((lat + 90) / 180 * 134217728) AS BIGINT), 134217727) AS y FROM p),
+g AS (SELECT city_id, array_to_string(list_transform(range(11), lambda c: substring('0123456789bcdefghjkmnpqrstuvwxyz', CAST(1 + list_sum(
+             list_transform(range(5), lambda b: (CASE WHEN (5 * c + b) % 2 = 0 THEN x >> (27 - (5 * c + b) // 2) ELSE y >> (26 - (5 * c + b) // 2) END & 1) << (4 - b))) AS BIGINT), 1)), '') AS gh FROM i),
+s AS (SELECT city_id, n, gh[1:n] AS cell, count(*) OVER (PARTITION BY gh[1:n]) AS n_points FROM g, range(1, 12) r(n))
+SELECT city_id, cell, n_points FROM s WHERE n_points <= 100 OR n = 11 QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY n) = 1
+"""
+
+#: The box of the registered lookup: west, south, east, north.
+DEFAULT_BOX = (-5.0, -5.0, 20.0, 15.0)
+
+
+def city_box_lookup(spark: SparkSession, base_dir: str, box: tuple[float, float, float, float] = DEFAULT_BOX, most_points: int = 100, out_dir: str | None = None) -> DataFrame:
+    """The cities within a box, read from the stored cells that the box touches."""
+    return in_box(city_cells(spark, base_dir, most_points, out_dir), *box).select("city_id", "lon", "lat", "city", "country")
+
+
+CITY_BOX_LOOKUP_SQL = f"SELECT * FROM ({CITY_POINTS_SQL}) WHERE lon BETWEEN {DEFAULT_BOX[0]} AND {DEFAULT_BOX[2]} AND lat BETWEEN {DEFAULT_BOX[1]} AND {DEFAULT_BOX[3]}"
+
+
 def city_pairs(spark: SparkSession, base_dir: str, radius_km: float = RADIUS_KM) -> DataFrame:
     pts = city_points(spark, base_dir)
     return radius_pairs(pts, pts, radius_km, "city_id", "city_id")

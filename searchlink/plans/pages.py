@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.scoring import bm25, tfidf
+from ..functions.scoring import bm25, bm25_idf, rank_key, tfidf
 from ..functions.text import (
     ENGLISH_STOP_WORDS,
     clean_text,
@@ -24,11 +24,11 @@ from ..functions.text import (
 )
 from ..operators.index import TextIndex, build_index, load_index, save_index
 from ..operators.linkage import keyed_terms
-from ..operators.retrieval import match_terms, match_weighted
+from ..operators.retrieval import match_terms, match_weighted, query_term_postings
 from ..operators.search import boolean_batch, phrase_search
-from ..operators.topk import check_k, top_k
+from ..operators.topk import by_score, check_k, top_k, top_k_per_group
 from ..operators.minhash import near_duplicate_pairs, shingles
-from ..operators.upsert import empty_state, upsert
+from ..operators.upsert import batch_heads, empty_state, upsert
 from ..sources.tables import Stopwatch, VERSION, append_timing, read_table, run_day, stored, work_dir
 from .titles import _STOP_SQL
 
@@ -452,3 +452,44 @@ def page_search_snippets(spark: SparkSession, base_dir: str, k: int = 10, width:
         "query_text", "rank", F.col("doc").alias("revision_id"), "score", "n_words", "start_offset", "end_offset",
         F.substring("body", F.col("start_offset") + 1, F.col("end_offset") - F.col("start_offset")).alias("snippet"),
     )
+
+
+def current_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(page_id, revision_id, body)`` of every page whose current revision has a paragraph array."""
+    heads = batch_heads(read_table(spark, base_dir, "articles").select("page_id", "revision_id", "revised_at", "paragraphs"))
+    return heads.where(F.col("paragraphs").isNotNull()).select("page_id", "revision_id", flatten_paragraphs("paragraphs").alias("body"))
+
+
+def related_pages(spark: SparkSession, base_dir: str, k: int = 10, n_terms: int = 25) -> DataFrame:
+    """The ``k`` pages most related to each page, by BM25 over the page's characteristic terms.
+
+    These are the ``n_terms`` terms with the highest ``tf * idf`` among those that occur elsewhere.
+    Each page is a query of its own; score bounds keep it from meeting every page that shares a
+    frequent term.
+    """
+    check_k(k)
+    index = build_index(current_pages(spark, base_dir), "page_id", "body", positions=False)
+    index.postings, index.docs, index.tokens = stored(index.postings, "related-postings"), stored(index.docs, "related-docs"), None
+    shared = index.with_stats(index.postings.join(index.terms.where(F.col("df") >= 2), ["_blk", "term"]))
+    weight = rank_key(F.col("tf") * bm25_idf("df", "n_docs"))
+    terms = top_k_per_group(shared.withColumn("weight", weight), ["doc"], [F.col("weight").desc(), F.col("term").asc()], n_terms)
+    queries = stored(terms.select("_blk", F.col("doc").alias("qkey"), "term"), "related-terms")
+    # The page itself may be among its own hits, so one more is asked for.
+    hits = match_weighted(stored(query_term_postings(index, queries), "related-weights"), queries, k + 1).where(F.col("doc") != F.col("qkey"))
+    return top_k_per_group(hits.drop("rank"), ["qkey"], by_score(), k).select(
+        F.col("qkey").alias("page_id"), "rank", F.col("doc").alias("related_id"), "score"
+    )
+
+
+RELATED_PAGES_SQL = rf"""
+WITH p AS ({CURRENT_PAGE_POSTINGS_SQL}),
+dl AS (SELECT page_id, sum(tf) AS dl FROM p GROUP BY page_id),
+st AS (SELECT count(*) AS n, avg(dl) AS avgdl FROM dl),
+t AS (SELECT term, count(*) AS df, ln(1 + (any_value(n) - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM p, st GROUP BY term),
+w AS (SELECT page_id, term, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS w, round(tf * idf, 6) AS c, df
+      FROM p JOIN t USING (term) JOIN dl USING (page_id), st),
+q AS (SELECT page_id, term FROM w WHERE df >= 2 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY c DESC, term) <= 25),
+s AS (SELECT q.page_id, w.page_id AS related_id, sum(w.w) AS score FROM q JOIN w USING (term) WHERE w.page_id <> q.page_id GROUP BY ALL)
+SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY round(score, 6) DESC, related_id) AS rank, related_id, score
+FROM s QUALIFY rank <= 10
+"""

@@ -16,6 +16,7 @@ CASES = [
     (P.page_term_offsets, P.PAGE_TERM_OFFSETS_SQL),
     (P.latest_page_revisions, P.LATEST_PAGE_REVISIONS_SQL),
     (P.search_page_phrase, P.SEARCH_PAGE_PHRASE_SQL),
+    (P.related_pages, P.RELATED_PAGES_SQL),
 ]
 
 

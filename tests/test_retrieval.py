@@ -2,7 +2,7 @@
 
 import random
 
-from searchlink.operators.retrieval import best_per_term_set, match_weighted
+from searchlink.operators.retrieval import best_per_term_set, candidates_by_bound, match_weighted
 
 
 def made_up_postings(rng, n_docs, n_terms):
@@ -46,6 +46,17 @@ def test_a_frequent_pair_sends_few_documents_to_each_query(spark):
     assert best_per_term_set(postings, asked, 3).count() == 50 * 3
 
 
+def test_frequent_terms_introduce_no_documents_to_long_queries(spark):
+    """Every document holds the twelve frequent terms, which weigh little; a few also hold rare ones."""
+    rows = {(doc, f"t{t:02}"): 0.1 for doc in range(2000) for t in range(12)} | {(doc, f"r{doc % 20}"): 5.0 for doc in range(200)}
+    postings, df = weighted(spark, rows)
+    asked = {q: [f"t{t:02}" for t in range(12)] + [f"r{q}"] for q in range(20)}
+    queries = spark.createDataFrame([("", q, t, df[t]) for q, ts in asked.items() for t in ts], "_blk string, qkey long, term string, df long")
+    assert candidates_by_bound(postings, queries, 3).count() == 20 * 10
+    got = {(r.qkey, r.rank): r.doc for r in match_weighted(postings, queries.drop("df"), 3).collect()}
+    assert got == {(q, rank): q + 20 * (rank - 1) for q in range(20) for rank in (1, 2, 3)}
+
+
 def test_only_the_documents_are_shuffled_with_broadcast_queries(spark):
     """Without automatic broadcasts, the one sort-merge join left is between two sides of documents."""
     postings, _ = weighted(spark, made_up_postings(random.Random(2), 60, 8))
