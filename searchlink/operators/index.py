@@ -192,7 +192,7 @@ def save_index(index: TextIndex, path: str) -> None:
     partitioned by document as well, so a term that most documents hold spans several files;
     adaptive execution fits the number of files to the data."""
     # The four tables derive from the same analysis; keep it for the duration of the save.
-    kept = TextIndex(index.postings.persist(), index.docs.persist(), index.blocked)
+    kept = replace(index, postings=index.postings.persist(), docs=index.docs.persist(), tokens=None)
     for name, df in index_tables(kept).items():
         if "term" in df.columns:
             order = ["term", "_blk", *(["doc"] if "doc" in df.columns else [])]

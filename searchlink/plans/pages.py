@@ -28,7 +28,7 @@ from ..operators.retrieval import match_terms, match_weighted, query_term_postin
 from ..operators.search import boolean_batch, phrase_search
 from ..operators.topk import by_score, check_k, top_k, top_k_per_group
 from ..operators.minhash import near_duplicate_pairs, shingles
-from ..operators.upsert import batch_heads, empty_state, upsert
+from ..operators.upsert import batch_heads, changed_heads, empty_state, replace_documents, upsert
 from ..sources.tables import Stopwatch, VERSION, append_timing, read_table, run_day, stored, work_dir
 from .titles import _STOP_SQL
 
@@ -454,10 +454,48 @@ def page_search_snippets(spark: SparkSession, base_dir: str, k: int = 10, width:
     )
 
 
-def current_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(page_id, revision_id, body)`` of every page whose current revision has a paragraph array."""
-    heads = batch_heads(read_table(spark, base_dir, "articles").select("page_id", "revision_id", "revised_at", "paragraphs"))
-    return heads.where(F.col("paragraphs").isNotNull()).select("page_id", "revision_id", flatten_paragraphs("paragraphs").alias("body"))
+def heads_index(heads: DataFrame) -> TextIndex:
+    """Index over page revisions with a paragraph array, keyed by page."""
+    texts = heads.where(F.col("paragraphs").isNotNull()).select("page_id", flatten_paragraphs("paragraphs").alias("body"))
+    return build_index(texts, "page_id", "body", positions=False)
+
+
+def updated_index_search(spark: SparkSession, base_dir: str, k: int = 10, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` best pages for every logged request, from a stored index that took in new revisions.
+
+    The index holds each page's current revision as of ``cutoff``. Revisions ingested since replace
+    those they supersede, and term and collection statistics follow by what changed.
+    """
+    check_k(k)
+    out_dir = out_dir or work_dir(spark, "updated_index_search")
+    arts = read_table(spark, base_dir, "articles").select("page_id", "revision_id", "revised_at", "ingested_at", "paragraphs")
+    at = F.lit(cutoff).cast(arts.schema["ingested_at"].dataType)
+    before = stored(batch_heads(arts.where(F.col("ingested_at") < at)), "updated-heads")
+    save_index(heads_index(before), f"{out_dir}/as-of-cutoff")
+
+    heads = before.select("page_id", "revision_id", "revised_at")
+    changed = stored(changed_heads(heads, arts.where(F.col("ingested_at") >= at)), "updated-changes")
+    old = load_index(spark, f"{out_dir}/as-of-cutoff")
+    save_index(replace_documents(old, changed.select(F.col("page_id").alias("doc")), heads_index(changed)), f"{out_dir}/merged")
+
+    keyed, queries = keyed_terms(logged_texts(spark, base_dir), body_words("query_text"))
+    hits = match_terms(load_index(spark, f"{out_dir}/merged"), queries, k)
+    current = heads.join(changed, "page_id", "left_anti").unionByName(changed.select(heads.columns)).select(F.col("page_id").alias("doc"), "revision_id")
+    return keyed.join(hits.join(current, "doc"), ["_blk", "qkey"]).select("query_text", "rank", F.col("doc").alias("page_id"), "revision_id", "score")
+
+
+UPDATED_INDEX_SEARCH_SQL = rf"""
+WITH p AS ({CURRENT_PAGE_POSTINGS_SQL}),
+dl AS (SELECT page_id, sum(tf) AS dl FROM p GROUP BY page_id),
+st AS (SELECT count(*) AS n, avg(dl) AS avgdl FROM dl),
+df AS (SELECT term, count(*) AS df FROM p GROUP BY term),
+q AS (SELECT DISTINCT query_text, unnest(regexp_extract_all(lower(regexp_replace(replace(query_text, '_', ' '), '[^a-zA-Z0-9 \t\n\x0B\f\r]', '', 'g')), '[a-z0-9]+')) AS term
+      FROM query_log WHERE query_text IS NOT NULL),
+s AS (SELECT query_text, page_id, revision_id, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+      FROM q JOIN p USING (term) JOIN df USING (term) JOIN dl USING (page_id), st GROUP BY ALL)
+SELECT query_text, row_number() OVER (PARTITION BY query_text ORDER BY round(score, 6) DESC, page_id) AS rank, page_id, revision_id, score
+FROM s QUALIFY rank <= 10
+"""
 
 
 def related_pages(spark: SparkSession, base_dir: str, k: int = 10, n_terms: int = 25) -> DataFrame:
@@ -468,7 +506,7 @@ def related_pages(spark: SparkSession, base_dir: str, k: int = 10, n_terms: int
     frequent term.
     """
     check_k(k)
-    index = build_index(current_pages(spark, base_dir), "page_id", "body", positions=False)
+    index = heads_index(batch_heads(read_table(spark, base_dir, "articles").select("page_id", "revision_id", "revised_at", "paragraphs")))
     index.postings, index.docs, index.tokens = stored(index.postings, "related-postings"), stored(index.docs, "related-docs"), None
     shared = index.with_stats(index.postings.join(index.terms.where(F.col("df") >= 2), ["_blk", "term"]))
     weight = rank_key(F.col("tf") * bm25_idf("df", "n_docs"))

@@ -6,7 +6,7 @@ import os
 import duckdb
 
 TABLES = ["titles", "articles", "places", "visa_petitions", "world_cities", "query_log",
-          "query_timings", "match_labels"]
+          "query_timings", "match_labels", "edition_pages", "mirror_articles", "region_cities"]
 
 
 def norm(v):
