@@ -5,6 +5,8 @@ far more often than clean ones. A bounded number of labelled examples is indexed
 from term to examples, in blocks that know their largest weights. A search takes blocks by falling
 upper bound of the cosine and stops when no block can still enter the nearest ``k``, so the
 neighbours are exact. Their labels vote, the nearer the heavier, against a prior at the base rate.
+What share of toxic votes means which probability is learnt from the examples themselves: each is
+judged by the others, and a logistic curve maps its votes to its label.
 
 Markers and examples come from the bounded sample; document frequencies come from every document.
 """
@@ -51,6 +53,25 @@ class Markers:
         return counts
 
 
+def log_odds(p: float) -> float:
+    return math.log(p / (1 - p))
+
+
+def fit_curve(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Intercept and slope of the logistic curve from ``x`` to labels, by Newton's method.
+
+    Labels are drawn in by one pseudo-observation of each class, so a few examples never make certainty.
+    """
+    n1, n0 = (weight @ toxic), (weight @ (1 - toxic))
+    aim = np.where(toxic == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
+    columns, curve, keep_small = np.column_stack((np.ones(len(x)), x)), np.zeros(2), 1e-3 * np.eye(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(columns @ curve, -30, 30)))
+        bend = (columns * (weight * p * (1 - p))[:, None]).T @ columns + keep_small
+        curve = curve - np.linalg.solve(bend, columns.T @ (weight * (p - aim)) + keep_small @ curve)
+    return curve
+
+
 class ExampleIndex:
     """Labelled vectors in a block-max inverted index, searched by exact cosine."""
 
@@ -78,37 +99,57 @@ class ExampleIndex:
         self.most = np.zeros(len(idf) * self.n_blocks)
         np.maximum.at(self.most, cell, self.weight)
         self.most = self.most.reshape(len(idf), self.n_blocks)
+        self.curve = self.calibrate(rows) if rows else np.array([0.0, 1.0])
+
+    def calibrate(self, rows: list[tuple[list[int], list[int], int, int, int]]) -> np.ndarray:
+        """The curve from the votes of each example's neighbours to its own label."""
+        judged = []
+        for i, (terms, counts, texts, toxic, _) in enumerate(rows):
+            near = self.nearest(terms, counts, self.k + 1)
+            judged += [(log_odds(self.votes(near, i, label)), label, n) for label, n in ((1, toxic), (0, texts - toxic)) if n]
+        return fit_curve(*np.array(judged, float).T)
 
     def weights(self, terms: list[int], counts: list[int]) -> np.ndarray:
         w = (1 + np.log(np.array(counts, float))) * self.idf[terms]
         return w / math.sqrt(float(w @ w))
 
-    def nearest(self, terms: list[int], counts: list[int]) -> list[tuple[float, int]]:
-        """The ``k`` examples of largest cosine, ties to the earlier example."""
+    def nearest(self, terms: list[int], counts: list[int], k: int | None = None) -> list[tuple[float, int]]:
+        """The ``k`` examples of largest cosine, ties to the earlier example; equal vectors are one."""
+        k = k or self.k
         query = self.weights(terms, counts)
         bounds = query @ self.most[terms]
         best: list[tuple[float, int]] = []
         for b in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[b] <= 0 or len(best) == self.k and bounds[b] < -best[-1][0] - 1e-9:
+            if bounds[b] <= 0 or len(best) == k and bounds[b] < -best[-1][0] - 1e-9:
                 break
             scores = np.zeros(self.block)
             for t, q in zip(terms, query.tolist(), strict=True):
                 cut = slice(self.starts[t * self.n_blocks + b], self.starts[t * self.n_blocks + b + 1])
                 scores[self.example[cut] - b * self.block] += q * self.weight[cut]
             best += [(-round(float(scores[i]), 9), b * self.block + i) for i in np.flatnonzero(scores > 0).tolist()]
-            best = sorted(best)[: self.k]
+            best = sorted(best)[:k]
         return [(-s, i) for s, i in best]
 
+    def votes(self, near: list[tuple[float, int]], own: int | None = None, label: int = 0) -> float:
+        """Share of toxic votes among the ``k`` nearest texts, without one text of the example ``own``.
+
+        Texts with equal vectors are equally near; if not all of them are among the ``k``, each has its part.
+        """
+        votes, toxic, room = self.prior, self.prior * self.base, float(self.k)
+        for s, i in near:
+            n, of_them = self.texts[i] - (i == own), self.toxic[i] - label * (i == own)
+            if n > 0 and room > 0:
+                w = s * s / (1.05 - min(s, 1.0)) * min(n, room)
+                votes, toxic, room = votes + w, toxic + w * of_them / n, room - n
+        return toxic / votes
+
     def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[tuple[int, float]]]:
-        """Share of toxic votes, and the voting examples with their cosine."""
+        """Probability of being toxic, and the nearest examples with their cosine."""
         if not len(terms):
             return self.blank
         near = self.nearest(terms, counts)
-        votes, toxic = self.prior, self.prior * self.base
-        for s, i in near:
-            w = s * s / (1.05 - min(s, 1.0))
-            votes, toxic = votes + w * self.texts[i], toxic + w * self.toxic[i]
-        return toxic / votes, [(self.ids[i], s) for s, i in near]
+        at = float(self.curve @ (1.0, log_odds(self.votes(near))))
+        return 1 / (1 + math.exp(-max(min(at, 30.0), -30.0))), [(self.ids[i], s) for s, i in near]
 
 
 def marker_terms(examples: DataFrame, least_texts: int = 4, least_evidence: float = 20.0) -> list[str]:

@@ -26,6 +26,29 @@ def test_nearest_examples_equal_brute_force():
         assert np.allclose([s for s, _ in found], [-c for c, _ in best])
 
 
+def test_scores_are_the_rates_observed():
+    """Made-up examples whose terms make texts toxic at known rates: scores of new texts follow these rates."""
+    rng = random.Random(12)
+    rates = [0.95, 0.8, 0.5, 0.2, 0.05]
+    draw = lambda i: ([(g := rng.randrange(5)), 5 + rng.randrange(20)], [1, 1], 1, int(rng.random() < rates[g]), i)
+    index = ExampleIndex([draw(i) for i in range(3000)], np.ones(25))
+    bins = {}
+    for i in range(3000):
+        terms, counts, _, toxic, _ = draw(i)
+        score, _ = index.score(terms, counts)
+        bins.setdefault(int(score * 5), []).append((score, toxic))
+    for found in bins.values():
+        if len(found) > 100:
+            assert abs(np.mean([s for s, _ in found]) - np.mean([t for _, t in found])) < 0.1
+    assert len([b for b in bins.values() if len(b) > 100]) >= 3
+
+
+def test_a_large_group_of_equal_examples_has_no_more_than_k_votes():
+    examples = [([0], [1], 5000, 0, 1), *(([0, 1], [1, 1 + i], 1, 1, 2 + i) for i in range(12))]
+    index = ExampleIndex(examples, np.ones(2))
+    assert index.votes(index.nearest([0, 1], [1, 5])) > 0.7
+
+
 def corpus(spark):
     # Made-up insults among made-up words; every fifth text holds two of them.
     rng = random.Random(9)
