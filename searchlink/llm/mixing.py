@@ -121,7 +121,11 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     counts = copy_counts(docs, **options).select(
         F.col("doc_id").alias("of_doc"), F.col("source").alias("of_source"), F.col("size").alias("of_size"), F.col("copies").alias("of_copies")
     )
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & F.col("source").eqNullSafe(F.col("of_source")) & (size == F.col("of_size"))
-    repeated = docs.join(counts.where("of_copies > 0"), same)
-    return repeated.withColumn("of_copies", F.explode(F.sequence(F.lit(1), F.col("of_copies")))).select(*(repeated[c] for c in docs.columns))
+    # Columns travel under their positions, so that no name of theirs meets one of the counts.
+    names = docs.columns
+    plain = docs.toDF(*(f"c{i}" for i in range(len(names))))
+    doc_id, source, text = (F.col(f"c{names.index(c)}") for c in ("doc_id", "source", "text"))
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    same = doc_id.eqNullSafe(F.col("of_doc")) & source.eqNullSafe(F.col("of_source")) & (size == F.col("of_size"))
+    repeated = plain.join(counts.where("of_copies > 0"), same)
+    return repeated.withColumn("of_copies", F.explode(F.sequence(F.lit(1), F.col("of_copies")))).select(*plain.columns).toDF(*names)
