@@ -11,6 +11,7 @@ from ..functions.geo import geohash, parse_coordinate, quad_cell, valid_lat_lon
 from ..functions.text import link_terms
 from ..operators.cells import density_cells, in_box, load_cells, save_cells
 from ..operators.clusters import nearby_components
+from ..operators.mixture import Mixture, fit_mixture, match_probability
 from ..operators.spatial import nearest_k, nearest_within, radius_pairs
 from ..operators.topk import top_k
 from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, checkpoint_dir, read_runs, read_table, stored, work_dir
@@ -391,3 +392,34 @@ def settlement_merge(spark: SparkSession, base_dir: str, radius_km: float = 5.0)
     return pl.join(matched, "geonameid", "left").select("geonameid", "city_id", "name", "distance_km").unionByName(
         alone.select(F.lit(None).cast("long").alias("geonameid"), "city_id", "name", F.lit(None).cast("double").alias("distance_km"))
     )
+
+
+#: Where learning starts: places and cities of one name, or close to each other, rather match.
+FIRST_GUESS = Mixture(
+    share=0.5,
+    matches={"name_level": [0.1, 0.1, 0.8], "near_level": [0.1, 0.2, 0.3, 0.4]},
+    others={"name_level": [0.9, 0.08, 0.02], "near_level": [0.4, 0.3, 0.2, 0.1]},
+)
+
+
+def city_link_probabilities(spark: SparkSession, base_dir: str, radius_km: float = 10.0, out_dir: str | None = None) -> DataFrame:
+    """Populated places and cities of a second list within ``radius_km``, each pair with the probability that they match.
+
+    The probabilities are learned from how names and distances agree over all pairs. The learned
+    parameters are saved as the table ``parameters`` (``matches, field, level, probability``), the share of
+    matches under the field ``share``.
+    """
+    out_dir = out_dir or work_dir(spark, "city_link_probabilities")
+    named, cities = settlements(spark, base_dir), city_points(spark, base_dir, "region_cities")
+    pairs = radius_pairs(named, cities, radius_km, "geonameid", "city_id").withColumnsRenamed({"left_id": "geonameid", "right_id": "city_id"})
+    plain = lambda name: F.lower(F.trim(name))
+    pairs = pairs.join(named.select("geonameid", plain("asciiname").alias("place")), "geonameid").join(cities.select("city_id", plain("city").alias("city")), "city_id")
+    name_level = F.when(F.col("place") == F.col("city"), 2).when(F.levenshtein("place", "city", 2) >= 0, 1).otherwise(0)
+    near_level = F.when(F.col("distance_km") <= 1, 3).when(F.col("distance_km") <= 3, 2).when(F.col("distance_km") <= 5, 1).otherwise(0)
+    pairs = stored(pairs.select("geonameid", "city_id", name_level.alias("name_level"), near_level.alias("near_level")), "compared-cities")
+
+    learned = fit_mixture(pairs, FIRST_GUESS)
+    rows = [(True, "share", 0, learned.share), (False, "share", 0, 1 - learned.share)]
+    rows += [(m, f, v, x) for m, fields in ((True, learned.matches), (False, learned.others)) for f, p in fields.items() for v, x in enumerate(p)]
+    spark.createDataFrame(rows, "matches boolean, field string, level int, probability double").coalesce(1).write.parquet(f"{out_dir}/parameters")
+    return match_probability(pairs, learned)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import ENGLISH_STOP_WORDS, clean_text, ngram_array, positioned_terms
 from ..operators.index import TextIndex, build_index, save_index, load_index
+from ..operators.refinding import refind
 from ..operators.search import (
     all_terms_search,
     any_term_search,
@@ -424,3 +425,22 @@ TITLE_SEARCH_SAMPLES_SQL = " UNION ALL ".join(f"SELECT '{name}' AS search, * FRO
     ("all", SEARCH_TITLE_ALL_TERMS_SQL),
     ("any", SEARCH_TITLE_ANY_TERM_SQL),
 ))
+
+
+def title_refinding(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """How well title search finds what it should: every title's rank when searched for by all of its own terms."""
+    terms = F.transform(positioned_terms("clean_title"), lambda x: x["term"])
+    found = refind(title_documents(spark, base_dir).select(F.col("page_id").alias("doc"), terms.alias("terms")))
+    return found.select(F.col("doc").alias("page_id"), "n_hits", "rank", (F.col("rank") <= top).alias("in_top10"))
+
+
+TITLE_REFINDING_SQL = rf"""
+WITH tok AS ({TITLE_TOKENS_SQL}),
+d AS (SELECT page_id, count(*) AS dl, count(DISTINCT term) AS n_terms FROM tok GROUP BY 1),
+p AS (SELECT page_id, term, count(*) AS tf FROM tok GROUP BY 1, 2),
+f AS (SELECT term, ln(1 + ((SELECT count(*) FROM d) - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM p GROUP BY 1),
+w AS (SELECT page_id, term, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / (SELECT avg(dl) FROM d))) AS w FROM p JOIN d USING (page_id) JOIN f USING (term)),
+h AS (SELECT q.page_id AS wanted, w.page_id, round(sum(w), 6) AS score FROM p q JOIN w USING (term) JOIN d ON d.page_id = q.page_id GROUP BY 1, 2, d.n_terms HAVING count(*) = d.n_terms),
+r AS (SELECT wanted, page_id, count(*) OVER (PARTITION BY wanted) AS n_hits, row_number() OVER (PARTITION BY wanted ORDER BY score DESC, page_id) AS rank FROM h)
+SELECT page_id, n_hits, rank, rank <= 10 AS in_top10 FROM r WHERE wanted = page_id
+"""
