@@ -3,10 +3,11 @@
 Vectors are dealt into shards. Each shard is split at medians into a KD-tree whose nodes know the
 tight bounding box of their vectors, which bounds the inner product of anything inside with a query.
 A query visits nodes best bound first and stops when its kth score so far beats every bound left;
-that kth score is carried from leaf to leaf and from shard to shard. Ties are never cut off.
+that kth score is carried from leaf to leaf and between the shards of a cell. Ties are never cut off.
 
-Shards and blocks of queries are single rows of packed numbers, so the search is a join of blocks
-with shards, and only the best k of every query leave a task.
+Shards and blocks of queries are single rows of packed numbers. Every shard has to meet every block, so
+both are dealt to the cells of a grid: a cell holds a bounded number of each, and only the best k of every
+query leave it. The cells are shuffled like any groups; neither side is ever sent whole to the tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 from .staging import staged
 
 LEAF = 256
+#: Shards and blocks that one cell of the grid holds at most: about 64 MB and 32 MB at 64 dimensions.
+MOST_SHARDS, MOST_BLOCKS = 16, 64
+#: Up to this many shards have a row of the grid to themselves.
+FEW_CELLS = 64
 
 
 def packed(vectors: DataFrame, rows: int, kind: str, prepare) -> DataFrame:
@@ -100,30 +105,35 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int =
     usable = F.col("id").isNotNull() & (F.size("vector") > 0)
     shards = staged(packed(vectors.where(usable), shard_rows, "shard", kd_tree), "vector-shards")
     blocks = packed(queries.where(usable), block_rows, "block", lambda ids, m: (ids, m, [np.empty(0), np.empty(0)]))
-    blocks = staged(blocks.select(F.col("group").alias("block"), "length", F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix")), "query-blocks")
-    last = shards.agg(F.max("group")).first()[0]
-    spread = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(last or 0)).cast("array<long>")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[int, int], list[list[tuple[float, int]]]] = {}
-        queries_of: dict[tuple[int, int], np.ndarray] = {}
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                length, key = row["length"], (row["block"], row["length"])
-                ids, q_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["q_ids"], np.int64)
-                matrix, q = (np.frombuffer(row[c], np.float64).reshape(-1, length) for c in ("matrix", "q_matrix"))
-                boxes, cuts = np.frombuffer(row["boxes"], np.float64).reshape(-1, 2, length), np.frombuffer(row["cuts"], np.int64).reshape(-1, 4).tolist()
+    blocks = staged(blocks.select("group", "length", "ids", "matrix"), "query-blocks")
+    n_shards, n_blocks = ((table.agg(F.max("group")).first()[0] or 0) + 1 for table in (shards, blocks))
+    # Few shards are searched one by one, so that all cores have work; of many, several share a cell.
+    per_cell = min(MOST_SHARDS, -(-n_shards // FEW_CELLS))
+    rows, columns = -(-n_shards // per_cell), -(-n_blocks // MOST_BLOCKS)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    shards = shards.withColumn("row", F.floor(F.col("group") / per_cell).cast("int")).withColumn("column", every(columns))
+    blocks = blocks.withColumn("column", F.floor(F.col("group") / MOST_BLOCKS).cast("int")).withColumn("row", every(rows))
+
+    def run(some_shards: pa.Table, some_blocks: pa.Table) -> pa.Table:
+        trees = []
+        for row in (some_shards.slice(i, 1).to_pylist()[0] for i in range(some_shards.num_rows)):
+            length = row["length"]
+            boxes, cuts = np.frombuffer(row["boxes"], np.float64).reshape(-1, 2, length), np.frombuffer(row["cuts"], np.int64).reshape(-1, 4).tolist()
+            trees.append((boxes, cuts, np.frombuffer(row["ids"], np.int64), np.frombuffer(row["matrix"], np.float64).reshape(-1, length)))
+        found = []
+        for row in (some_blocks.slice(i, 1).to_pylist()[0] for i in range(some_blocks.num_rows if trees else 0)):
+            q_ids, q = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["matrix"], np.float64).reshape(-1, row["length"])
+            best: list[list[tuple[float, int]]] = [[] for _ in q_ids]
+            for boxes, cuts, ids, matrix in trees:
                 bounds = np.maximum(q, 0) @ boxes[:, 1].T + np.minimum(q, 0) @ boxes[:, 0].T
-                best = found.setdefault(key, [[] for _ in q_ids])
-                queries_of[key] = q_ids
                 for j in range(len(q_ids)):
                     search(q[j], int(q_ids[j]), bounds[j], cuts, ids, matrix, best[j], k)
-        for key, best in found.items():
-            rows = [(q, -v, int(s)) for q, b in zip(queries_of[key].tolist(), best, strict=True) for s, v in b]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=["query_id", "vec_id", "score"])
+            hits = np.array([(-v, int(s)) for b in best for s, v in b], np.int64).reshape(-1, 2)
+            found.append((np.repeat(q_ids, [len(b) for b in best]), hits[:, 0], hits[:, 1]))
+        columns = zip(*found, strict=True) if found else [[np.empty(0, np.int64)]] * 3
+        return pa.table([np.concatenate(c) for c in columns], names=["query_id", "vec_id", "score"])
 
-    hits = shards.join(spread, ["group", "length"]).mapInArrow(run, "query_id long, vec_id long, score long")
+    cell = ["row", "column", "length"]
+    hits = shards.groupBy(*cell).cogroup(blocks.groupBy(*cell)).applyInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
