@@ -2,6 +2,7 @@
 
 import pytest
 
+from searchlink.operators import search
 from searchlink.operators.index import build_index
 from searchlink.operators.search import (
     all_terms_search, any_term_search, fuzzy_search, match_all, phrase_search, prefix_search, term_search,
@@ -116,3 +117,11 @@ def test_fuzzy_keeps_the_best_documents_of_frequent_terms(spark):
     assert len(every) == 90
     assert hits(fuzzy_search(index, "lake", 2, 5)) == every[:5]
     assert hits(fuzzy_search(index, "lake", 2, 30)) == every[:30]
+
+
+def test_spelling_variants_are_not_broadcast(spark, index, monkeypatch):
+    plans = []
+    monkeypatch.setattr(search, "stored", lambda df, job: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    out = fuzzy_batch(index, spark.createDataFrame([(1, "fxx"), (2, "bot")], "qkey long, text string"), 5)
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+    assert sorted((r.qkey, r.doc) for r in out.collect()) == [(1, 1), (1, 2), (1, 3), (2, 4)]
