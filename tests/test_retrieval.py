@@ -76,3 +76,11 @@ def test_only_the_documents_are_shuffled_with_broadcast_queries(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_a_term_set_meets_a_document_in_a_single_row(spark):
+    postings, df = weighted(spark, {(1, "a"): 1.0, (1, "b"): 0.5, (1, "c"): 2.0, (2, "a"): 1.0, (2, "b"): 1.0, (3, "c"): 3.0})
+    queries = spark.createDataFrame([("", 7, t, df[t]) for t in "abc"], "_blk string, qkey long, term string, df long")
+    found = best_per_term_set(postings, queries, 1)
+    assert "explode(slice(" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.qkey, r.doc) for r in found.collect()} == {(7, 1), (7, 2)}
