@@ -119,54 +119,3 @@ def nearest_within(
         w = Window.partitionBy("left_id").orderBy(*order)
         return pairs.withColumn("rank", F.row_number().over(w).cast("long"))
     return top_k_per_group(pairs, ["left_id"], order, k)
-
-
-def nearest_k(
-    left: DataFrame,
-    right: DataFrame,
-    radius_km: float,
-    k: int,
-    left_id: str = "id",
-    right_id: str = "id",
-    include_self: bool = True,
-    levels: int = 3,
-    factor: int = 8,
-) -> DataFrame:
-    """``(left_id, right_id, distance_km, rank)``: each left point's ``k`` nearest right points
-    within ``radius_km``, by distance rounded to six decimals, then id; exact.
-
-    Dense data never forms all pairs of a crowded neighbourhood:
-
-    * right points sharing exact coordinates keep only their ``k + 1`` lowest ids (a two-phase
-      window group limit), since points at equal distance are ranked by id;
-    * the search runs from a fine radius ``radius_km / factor**(levels - 1)`` up to
-      ``radius_km``; a left point with at least ``k`` partners clearly inside the current
-      radius has its answer there (every nearer point lies inside it), and only the rest move
-      on to the next, coarser level. Each level's pending points are checkpointed.
-    """
-    from ..sources.tables import checkpoint_dir
-
-    lat, lon = "lat", "lon"
-    sites = top_k_per_group(
-        right.select(F.col(right_id).alias("_r"), lat, lon), [lat, lon], [F.col("_r").asc()], k + 1, "_site_rank"
-    ).select(F.col("_r").alias(right_id), lat, lon)
-    pending = left.select(F.col(left_id).alias("_l"), lat, lon)
-    radii = [radius_km / factor ** i for i in range(levels - 1, 0, -1)] + [radius_km]
-    done = []
-    checkpoint_dir(left.sparkSession)
-    for level, r in enumerate(radii):
-        pairs = radius_pairs(pending, sites, r, "_l", right_id)
-        if not include_self:
-            pairs = pairs.where(F.col("left_id") != F.col("right_id"))
-        if level == len(radii) - 1:
-            done.append(nearest_within(pairs, k))
-            break
-        # 2e-6 km keeps rounded distances of points outside the radius strictly larger.
-        inside = pairs.where(F.col("distance_km") <= F.lit(r - 2e-6)).groupBy("left_id").count()
-        settled = inside.where(F.col("count") >= k).select("left_id").checkpoint()
-        done.append(nearest_within(pairs.join(settled, "left_id", "left_semi"), k))
-        pending = pending.join(settled.withColumnRenamed("left_id", "_l"), "_l", "left_anti").checkpoint()
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out

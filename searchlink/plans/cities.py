@@ -12,7 +12,8 @@ from ..functions.text import link_terms
 from ..operators.cells import density_cells, in_box, load_cells, save_cells
 from ..operators.clusters import nearby_components
 from ..operators.mixture import Mixture, fit_mixture, match_probability
-from ..operators.spatial import nearest_k, nearest_within, radius_pairs
+from ..operators.nearest import nearest_k
+from ..operators.spatial import nearest_within, radius_pairs
 from ..operators.topk import top_k
 from ..sources.tables import Stopwatch, VERSION, append_run, append_timing, checkpoint_dir, read_runs, read_table, stored, work_dir
 
@@ -342,11 +343,8 @@ FARTHEST_KM = 20016.0
 
 
 def world_city_nearest_places(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` nearest populated places of every valid city, however far away. The search radius
-    grows fourfold from some 80 metres, and only cities without an answer so far move on."""
-    near = nearest_k(
-        city_points(spark, base_dir), settlements(spark, base_dir), FARTHEST_KM, k, "city_id", "geonameid", levels=10, factor=4
-    )
+    """The ``k`` nearest populated places of every valid city, however far away."""
+    near = nearest_k(city_points(spark, base_dir), settlements(spark, base_dir), FARTHEST_KM, k, "city_id", "geonameid")
     return near.select(F.col("left_id").alias("city_id"), "rank", F.col("right_id").alias("geonameid"), "distance_km")
 
 
