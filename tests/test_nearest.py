@@ -49,3 +49,14 @@ def test_far_cities_visit_few_leaves(spark, sf001, monkeypatch):
 
 def test_places_of_cities_match_sql(spark, sf001):
     assert_same(C.world_city_nearest_places(spark, sf001), sf001, C.WORLD_CITY_NEAREST_PLACES_SQL)
+
+
+def test_larger_radius_adds_no_visits_in_a_crowded_town(spark):
+    """The nearest points of a crowded town are close by, however far the search may go."""
+    rnd = random.Random(3)
+    # A town made up for the test, less than 3 km across.
+    town = [(i, 45 + rnd.uniform(0, 0.018), 8 + rnd.uniform(0, 0.018)) for i in range(16_000)]
+    points = spark.createDataFrame(town, "left_id long, lat double, lon double")
+    leaves = nearest.with_leaf(points).localCheckpoint()
+    near, far = (nearest.leaf_visits(points, leaves, 10, radius).count() for radius in (3.0, 300.0))
+    assert near == far < len(town) * leaves.select("leaf").distinct().count() / 2
