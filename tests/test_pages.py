@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchlink.plans import pages as P
+from searchlink.sources import tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -51,3 +52,13 @@ def test_any_terms_search_ranks(spark, sf0001):
     out = P.page_search_any_terms(spark, sf0001)
     assert out.where((F.col("rank") < 1) | (F.col("rank") > 10)).count() == 0
     assert out.groupBy("query_id", "rank").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("job", [P.page_stem_postings, P.page_term_vectors, P.page_term_offsets])
+def test_tasks_hold_a_bounded_share_of_the_texts(spark, sf001, monkeypatch, job):
+    """More text gives more tasks; the partitions are not merged again by their small shuffled size."""
+    monkeypatch.setattr(tables, "TASK_TEXT_BYTES", 20_000)
+    n = tables.text_partitions(spark, sf001, "articles")
+    plan = P.page_documents(spark, sf001)
+    assert n > 2 * spark.sparkContext.defaultParallelism and plan.rdd.getNumPartitions() == n
+    assert f", {n})" in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
