@@ -23,6 +23,8 @@ from .topk import top_k_per_group
 
 #: Texts with more distinct words are paired instead of counted by their sets.
 MOST_SET_WORDS = 6
+#: Searches whose counts one task adds up. Each has a row for every value among its hits.
+TASK_SEARCHES = 1000
 #: Stands for the count of all hits, whatever their values.
 ALL_HITS = ""
 
@@ -47,11 +49,13 @@ def facet_counts(searches: DataFrame, records: DataFrame, fields: Sequence[str],
     held = stored(held.where(F.size("words") > 0).groupBy("words", "values").agg(F.count(F.lit(1)).alias("n")), "facet-records")
     short = F.size("words") <= most_set_words
 
+    # Adaptive execution would merge the counts by their shuffled size, which is small beside that of the groups in memory.
+    n_tasks = max(-(-asked.count() // TASK_SEARCHES), searches.sparkSession.sparkContext.defaultParallelism)
     sets = asked.where(short).select("qkey", F.explode(word_sets(F.col("words"))).alias("set"))
     by_set = held.where(short).select(F.explode(word_sets(F.col("words"))).alias("set"), "values", "n").join(sets.select("set").distinct(), "set", "left_semi")
     by_set = by_set.select("set", "n", F.inline("values")).where(F.col("value").isNotNull()).groupBy("set", "field", "value").agg(F.sum("n").alias("n"))
     sign = F.when(F.size("set") % 2 == 1, 1).otherwise(-1)
-    counted = sets.join(by_set, "set").select("qkey", "field", "value", (sign * F.col("n")).alias("n"))
+    counted = sets.repartition(n_tasks, "set").join(by_set, "set").select("qkey", "field", "value", (sign * F.col("n")).alias("n"))
 
     def meet(some: DataFrame, others: DataFrame) -> DataFrame:
         with_word = others.select("*", F.explode("words").alias("word"))
@@ -60,7 +64,8 @@ def facet_counts(searches: DataFrame, records: DataFrame, fields: Sequence[str],
     paired = meet(asked.where(~short), held).unionByName(meet(asked.where(short), held.where(~short)))
     paired = paired.select("qkey", "n", F.inline("values")).where(F.col("value").isNotNull()).select("qkey", "field", "value", "n")
 
-    counts = counted.unionByName(paired).groupBy("qkey", "field", "value").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    every = counted.unionByName(paired).repartition(n_tasks, "qkey", "field", "value")
+    counts = every.groupBy("qkey", "field", "value").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
     counts = stored(counts, "facet-counts")
     hits = counts.where(F.col("field") == ALL_HITS).select("qkey", F.col("n").alias("n_hits"))
     best = top_k_per_group(counts.where(F.col("field") != ALL_HITS), ["qkey", "field"], [F.col("n").desc(), F.col("value").asc()], k)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from searchlink.operators import facets
 from searchlink.operators.facets import facet_counts
 from searchlink.plans.requests import PLACE_SEARCH_FACETS_SQL, place_search_facets
 from tests.oracle import assert_same
@@ -30,3 +31,14 @@ def test_counts_equal_all_hits(spark):
 def test_logged_searches_match_sql(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         assert_same(place_search_facets(spark, folder), folder, PLACE_SEARCH_FACETS_SQL)
+
+
+def test_more_searches_are_counted_by_more_tasks(spark, monkeypatch):
+    """Counts are small when shuffled; merged into few tasks they would fill the memory."""
+    monkeypatch.setattr(facets, "TASK_SEARCHES", 2)
+    kept, stored = {}, facets.stored
+    monkeypatch.setattr(facets, "stored", lambda df, job: kept.setdefault(job, df) and stored(df, job))
+    asked = spark.createDataFrame([(q, ["lake", f"w{q}"]) for q in range(60)], "qkey long, words array<string>")
+    held = spark.createDataFrame([(["lake", f"w{i}"], "x") for i in range(60)], "words array<string>, a string")
+    assert facet_counts(asked, held, ["a"], 2).count() == 60
+    assert kept["facet-counts"].rdd.getNumPartitions() == 30
